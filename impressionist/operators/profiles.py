@@ -308,13 +308,37 @@ def bid_floor_quantiles(
     )
 
 
-def distinct_users_per_publisher(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact rows and an estimate of distinct non-NULL users per raw publisher.
-
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) are built per task and
-    merged, so a publisher with a large share of traffic never needs its users in one place.
+def distinct_users_per_publisher(
+    df: DataFrame, rsd: float = 0.01, exact_below: int = 2000
+) -> DataFrame:
+    """Exact rows and an estimate of distinct non-NULL users per raw publisher (NULL is a group).
+
+    HyperLogLog++ sketches (relative standard deviation ``rsd``) are built per task and merged,
+    so a publisher holding a large share of traffic never needs its users in one place. A
+    sketch's relative error is large only for small groups, where one register collision can
+    be more than 10%; groups estimated below ``exact_below`` users are therefore counted
+    exactly, from (publisher, user) pairs of those groups only. The large (hot) publishers are
+    left out of that pass, so it cannot be skewed by them.
     """
-    return df.groupBy("publisher").agg(
+    est = df.groupBy("publisher").agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("user", rsd).alias("users_estimate"),
+        F.approx_count_distinct("user", rsd).alias("sketch"),
+    )
+    small = broadcast_if_small(est.where(F.col("sketch") < exact_below).select(F.col("publisher").alias("_p")))
+    exact = (
+        df.join(small, df["publisher"].eqNullSafe(small["_p"]), "left_semi")
+        .where(F.col("user").isNotNull())
+        .select("publisher", "user")
+        .distinct()
+        .groupBy("publisher")
+        .agg(F.count("*").alias("exact"))
+    )
+    joined = est.join(exact.withColumnRenamed("publisher", "_q"), est["publisher"].eqNullSafe(F.col("_q")), "left")
+    return joined.select(
+        "publisher",
+        "rows",
+        F.when(F.col("sketch") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
+        .otherwise(F.col("sketch"))
+        .cast("bigint")
+        .alias("users_estimate"),
     )

@@ -130,10 +130,6 @@ def prediction_report(requests: DataFrame, codes: Codes, model: PipelineModel) -
     return scored.select(models.report_label("prediction").alias("label"), *cols)
 
 
-def report_schema(report: DataFrame) -> T.StructType:
-    return report.schema
-
-
 CSV_OPTIONS = dict(
     header="true",
     ignoreLeadingWhiteSpace="false",
@@ -143,6 +139,9 @@ CSV_OPTIONS = dict(
 )
 
 
+READ_NULL_MARKER = "\u0001\u0002null"
+
+
 def write_csv_report(report: DataFrame, path: str) -> DataFrame:
     """Write a report folder of CSV parts with a header, replacing any earlier report.
 
@@ -152,7 +151,10 @@ def write_csv_report(report: DataFrame, path: str) -> DataFrame:
     schema = report.schema
     report.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     spark = report.sparkSession
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    # Unquoted empty fields are NULL and quoted ones are empty strings; a NULL marker that
+    # cannot occur in the text keeps the reader from folding the two together.
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", READ_NULL_MARKER)
+    return reader.csv(path)
 
 
 def thresholded_scores(
