@@ -30,11 +30,15 @@ def global_row_number(
     """Return ``df`` with ``out`` = 1..N in ``order``, and N.
 
     ``order`` should be a total order (add a tiebreak column) when the numbering must be
-    repeatable; rows equal on every order column may otherwise swap positions.
+    repeatable; rows equal on every order column may otherwise swap positions. A random salt
+    is the last sort key, so a long run of equal keys (many identical rows) is spread over
+    several range partitions instead of landing in one task.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    salted = df.withColumn("_salt", F.rand(17))
+    keys = [*order, F.col("_salt")]
+    ranged = salted.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).drop("_salt")
     fixed = storage.cut_lineage(ranged)
     tagged = fixed.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), _RECORD_BITS)

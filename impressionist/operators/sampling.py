@@ -103,6 +103,42 @@ def class_weights(
     return df.withColumn(out, F.when(F.col(label_col) == config.CLICK, F.lit(w0)).otherwise(F.lit(w1)))
 
 
+# Hash buckets used to find the cut-off of a hash-ordered sample; one count each reaches the driver.
+_CUT_BUCKETS_BITS = 16
+
+
+def first_n_by_hash(df: DataFrame, n: int, seed: int = config.SEED) -> DataFrame:
+    """The first ``n`` rows of ``df`` in a seeded hash order of the whole row, exactly.
+
+    Rows are counted per hash bucket (the hash's top bits, so buckets follow the hash
+    order). Buckets before the one where the running count reaches ``n`` are kept whole;
+    only the rows of that one bucket are numbered, with the distributed row numbering.
+    No full sort of the input is needed.
+    """
+    if n <= 0:
+        return df.limit(0)
+    h = row_hash(df, seed)
+    shift = 64 - _CUT_BUCKETS_BITS
+    bucket = (F.shiftright(h, shift) + F.lit(1 << (_CUT_BUCKETS_BITS - 1))).cast("int")
+    tagged = df.select("*", h.alias("_h"), bucket.alias("_b"))
+    counts = sorted((int(r["_b"]), int(r["count"])) for r in tagged.groupBy("_b").count().collect())
+    before = 0
+    cut = None
+    for b, c in counts:
+        if before + c >= n:
+            cut = b
+            break
+        before += c
+    if cut is None:
+        return df
+    whole = tagged.where(F.col("_b") < cut).drop("_h", "_b")
+    edge = tagged.where(F.col("_b") == cut)
+    order = [F.col("_h")] + [F.col(c) for c in df.columns]
+    numbered, _ = ranking.global_row_number(edge, order, "_pos")
+    part = numbered.where(F.col("_pos") <= n - before).drop("_h", "_b", "_pos")
+    return whole.unionByName(part)
+
+
 def undersample(
     df: DataFrame,
     label_col: str = "label_code",
@@ -112,9 +148,9 @@ def undersample(
     """Keep one class whole and at most as many rows of the other class.
 
     ``keep_class`` is a class code (1.0 by default, as in the original balancing step) or
-    ``"minority"``. The capped class is numbered in a seeded hash order with an exact
-    distributed row numbering, and its first ``n`` rows are kept, so the output size is exact
-    and repeatable. When the capped class is not larger, nothing is removed.
+    ``"minority"``. The capped class keeps its first ``n`` rows in a seeded hash order of the
+    whole row (see :func:`first_n_by_hash`), so the output size is exact and repeatable. When
+    the capped class is not larger, nothing is removed.
     """
     c0, c1 = class_counts(df, label_col)
     if keep_class == "minority":
@@ -126,7 +162,4 @@ def undersample(
     other = df.where(F.col(label_col) != keep)
     if n_other <= n_keep:
         return kept.unionByName(other)
-    order = [row_hash(df, seed)] + [F.col(c) for c in df.columns]
-    numbered, _ = ranking.global_row_number(other, order, "_pos")
-    capped = numbered.where(F.col("_pos") <= n_keep).drop("_pos")
-    return kept.unionByName(capped)
+    return kept.unionByName(first_n_by_hash(other, n_keep, seed))

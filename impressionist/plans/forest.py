@@ -203,7 +203,7 @@ def cross_validate(
     separate Spark jobs over the same persisted training rows.
     """
     train, _ = split_inputs(impressions, codes, fraction, seed)
-    train = train.withColumn("_fold", fold_column("impid", folds, seed)).persist()
+    train = models.spread(train.withColumn("_fold", fold_column("impid", folds, seed))).persist()
     try:
         tasks = [(t, d, k) for (t, d) in grid for k in range(folds)]
 

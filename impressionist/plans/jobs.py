@@ -25,7 +25,7 @@ from impressionist.sources import json_lines, storage, tables
 _lock = threading.RLock()
 _shared: dict[tuple, object] = {}
 
-MODEL_VERSION = "v1"
+MODEL_VERSION = "v2"
 
 
 def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:

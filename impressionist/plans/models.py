@@ -28,11 +28,16 @@ def bid_floor_imputer() -> Imputer:
     return Imputer(inputCols=["bidFloor"], outputCols=["bidFloor"], strategy="mean")
 
 
+# Training settings that change speed, not the fitted trees: a larger histogram budget lets
+# each pass over the data grow more nodes, and cached node ids spare re-sending the trees.
+FOREST_TRAINING = dict(maxMemoryInMB=1024, cacheNodeIds=True)
+
+
 def forest_pipeline(
     label_col: str = "label_code", params: dict | None = None, weight_col: str | None = None
 ) -> Pipeline:
     """Imputer, 34-input assembler and random forest, with the original hyperparameters."""
-    rf_params = dict(config.FOREST_PARAMS, **(params or {}))
+    rf_params = dict(config.FOREST_PARAMS, **FOREST_TRAINING, **(params or {}))
     rf = RandomForestClassifier(labelCol=label_col, featuresCol="features", **rf_params)
     if weight_col:
         rf.setWeightCol(weight_col)
@@ -63,9 +68,22 @@ def logistic_pipeline(
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster runs tasks at once.
+
+    Model fitting makes many passes over its input, each with one task per partition; a
+    small input read as a couple of large files would otherwise use a couple of cores. Inputs
+    that already have enough partitions are left alone (no shuffle).
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit with the encoded training rows persisted (memory, then disk) for the fit's passes."""
-    cached = train.persist()
+    """Fit with the encoded training rows spread over the cluster and persisted for the fit's passes."""
+    cached = spread(train).persist()
     try:
         return pipeline.fit(cached)
     finally:

@@ -116,3 +116,26 @@ def test_row_ids_are_unique_and_stable(spark):
     first = sorted(r[0] for r in out.select("row_id").collect())
     assert first == sorted(r[0] for r in out.select("row_id").collect())
     assert min(first) >= 0
+
+
+def test_first_n_by_hash_matches_a_full_sort(spark):
+    rows = [(i % 37, f"v{i % 11}") for i in range(3000)] + [(5, "hot")] * 1000
+    df = spark.createDataFrame(rows, "a int, b string")
+    for n in (0, 1, 999, 2500, 4000, 5000):
+        got = sampling.first_n_by_hash(df, n, seed=9)
+        assert got.count() == min(n, len(rows))
+    # the kept rows are the hash-smallest ones: compare with a full ordering by the same hash
+    keyed = df.select("*", sampling.row_hash(df, 9).alias("h"))
+    ordered = sorted(((r["h"], r["a"], r["b"]) for r in keyed.collect()))
+    expected = Counter((a, b) for _, a, b in ordered[:2500])
+    got = Counter((r["a"], r["b"]) for r in sampling.first_n_by_hash(df, 2500, seed=9).collect())
+    assert got == expected
+
+
+def test_row_numbering_spreads_identical_rows(spark):
+    df = spark.createDataFrame([(1, "same")] * 4000 + [(i, "x") for i in range(100)], "a int, b string")
+    numbered, n = ranking.global_row_number(df, [F.col("a"), F.col("b")], "pos", num_partitions=8)
+    assert n == 4100
+    assert sorted(r["pos"] for r in numbered.collect()) == list(range(1, 4101))
+    sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 4000
