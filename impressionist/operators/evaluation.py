@@ -130,3 +130,47 @@ def probability_deciles(
             (F.col("clicks") / F.col("rows")).alias("click_rate"),
         )
     )
+
+
+def threshold_sweep(
+    scored: DataFrame,
+    thresholds: list[float],
+    actual: str = "label_code",
+    score: str = "click_probability",
+) -> DataFrame:
+    """Hold-out counts and click recall/precision when a click is predicted at score >= t.
+
+    One aggregate computes the four counts for every threshold at once, so the sweep costs a
+    single pass whatever the number of thresholds.
+    """
+    p = F.col(score)
+    click = F.col(actual) == config.CLICK
+    aggs = []
+    for i, t in enumerate(thresholds):
+        hit = p >= F.lit(float(t))
+        aggs += [
+            F.count_if(click & hit).alias(f"a{i}"),
+            F.count_if(click & ~hit).alias(f"b{i}"),
+            F.count_if(~click & hit).alias(f"c{i}"),
+            F.count_if(~click & ~hit).alias(f"d{i}"),
+        ]
+    counts = scored.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(float(t)).alias("threshold"),
+                F.col(f"a{i}").alias("n00"),
+                F.col(f"b{i}").alias("n01"),
+                F.col(f"c{i}").alias("n10"),
+                F.col(f"d{i}").alias("n11"),
+            )
+            for i, t in enumerate(thresholds)
+        ]
+    )
+    return metrics_from_counts(counts.select(F.inline(rows))).select(
+        "threshold",
+        (F.col("n00") + F.col("n10")).alias("predicted_clicks"),
+        "n00", "n01", "n10", "n11",
+        "click_recall",
+        "click_precision",
+    )

@@ -55,12 +55,20 @@ def train_forest(
     """Fit the forest on the training side and score the hold-out.
 
     ``balance`` set to a class code or ``"minority"`` first under-samples the training side,
-    keeping that class whole; the hold-out is never changed.
+    keeping that class whole; the hold-out is never changed. Balancing works on the raw rows
+    (the split and the class code do not depend on the encoding), which keeps its row hash
+    over plain columns.
     """
-    train, test = split_inputs(impressions, codes, fraction, seed)
+    raw_train, raw_test = sampling.holdout_split(impressions, fraction, seed, key="impid")
     train_clicks = train_no_clicks = None
     if balance is not None:
-        train = sampling.undersample(train, "label_code", keep_class=balance, seed=seed)
+        labelled = raw_train.withColumn("label_code", enc.label_code("label"))
+        raw_train = sampling.undersample(labelled, "label_code", keep_class=balance, seed=seed).drop(
+            "label_code"
+        )
+    train = model_inputs(raw_train, codes, keep=["impid"])
+    test = model_inputs(raw_test, codes, keep=["impid"])
+    if balance is not None:
         train_clicks, train_no_clicks = sampling.class_counts(train, "label_code")
     model = models.fit(models.forest_pipeline(params=params), train)
     scored = models.score(model, test, keep=["label_code"]).persist()

@@ -301,6 +301,20 @@ def click_probability_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.probability_deciles(scored, "label_code", "click_probability")
 
 
+# Click-probability thresholds of the sweep report: 0.01 to 0.50 in steps of 0.01.
+SWEEP_THRESHOLDS = [round(0.01 * k, 2) for k in range(1, 51)]
+
+
+def click_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click recall and precision of the forest's hold-out when clicks are predicted at p >= t.
+
+    The forest rarely reaches the most-probable-class rule's 0.5 with a 3.5% click rate, so
+    this report shows which threshold buys which recall at which precision.
+    """
+    scored = trained_forest(spark, data_dir).test_scored
+    return evaluation.threshold_sweep(scored, SWEEP_THRESHOLDS)
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.feature_importance(spark, trained_forest(spark, data_dir).model)
 

@@ -28,9 +28,10 @@ def bid_floor_imputer() -> Imputer:
     return Imputer(inputCols=["bidFloor"], outputCols=["bidFloor"], strategy="mean")
 
 
-# Training settings that change speed, not the fitted trees: a larger histogram budget lets
-# each pass over the data grow more nodes, and cached node ids spare re-sending the trees.
-FOREST_TRAINING = dict(maxMemoryInMB=1024, cacheNodeIds=True)
+# Training setting that changes speed, not the fitted trees: cached node ids spare
+# re-sending the growing trees to every task on each pass. The histogram budget stays at
+# its default (256 MB per task), since it is reserved in every concurrently running task.
+FOREST_TRAINING = dict(cacheNodeIds=True)
 
 
 def forest_pipeline(

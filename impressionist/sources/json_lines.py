@@ -1,11 +1,19 @@
 """Parse delivered JSON lines into typed impression rows, and quarantine the unreadable ones.
 
-Each line is parsed once with ``from_json`` into a text map, so there is no schema-inference
-pass over the data and no Python. Keys match ignoring case (``bidFloor`` and ``bidfloor`` are
-the same field), unknown keys are ignored, and each field is typed on its own: a value of the
-wrong type makes only that field NULL. Numbers written as JSON text are accepted for the bid
-floor and timestamp, ``NaN`` (bare or quoted) for the bid floor, and ``"true"``/``"false"`` in
-any case for the label. Text values are kept exactly.
+Lines are parsed with ``from_json`` and a declared schema: no schema-inference pass over the
+data and no Python. Keys match ignoring case (``bidFloor`` and ``bidfloor`` are the same
+field), unknown keys are ignored, and each field is typed on its own: a value of the wrong
+type makes only that field NULL. Numbers written as JSON text are accepted for the bid floor
+and timestamp, ``NaN`` (bare or quoted) for the bid floor, and ``"true"``/``"false"`` in any
+case for the label. Text values are kept exactly.
+
+Most lines spell every key as the log does and type every value as the log does, and they
+take the fast path: one typed struct parse with the canonical names. The other lines go to
+the exact path: those the typed parse rejects, and those where a field the fast parse left
+NULL has its key spelled in another case (one regular expression lists the line's keys).
+The exact path parses the line
+into a key/value map, compares keys ignoring case, takes the first non-NULL value of each
+field and types each field on its own.
 """
 
 from __future__ import annotations
@@ -24,16 +32,19 @@ BAD_BLANK = "blank"
 BAD_NOT_OBJECT = "not_a_json_object"
 BAD_NO_IMPID = "no_impid"
 
+# Fast-path schema: the log's own types, plus the parser's corrupt-record column, which marks
+# lines the typed parse rejects (numbers written as text, text labels, truncated objects).
+_FAST_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
+_FAST_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
-def _entries(line: Column) -> Column:
-    """Key/value pairs of a JSON object line, keys lower-cased; NULL when not an object."""
-    text = F.btrim(line, F.lit(JSON_SPACE))
+
+def _entries(text: Column) -> Column:
+    """Key/value pairs of a JSON object text, keys lower-cased; NULL when not an object."""
     parsed = F.from_json(text, "map<string,string>")
-    is_object = text.startswith("{") & text.endswith("}")
     kv = F.transform(
         F.map_entries(parsed), lambda e: F.struct(F.lower(e["key"]).alias("k"), e["value"].alias("v"))
     )
-    return F.when(is_object, kv)
+    return kv
 
 
 def _field_text(kv: Column, name: str) -> Column:
@@ -42,8 +53,33 @@ def _field_text(kv: Column, name: str) -> Column:
     return F.get(F.filter(kv, lambda e: (e["k"] == F.lit(key)) & e["v"].isNotNull()), 0)["v"]
 
 
-def _typed(kv: Column, name: str, dtype: str) -> Column:
-    v = _field_text(kv, name)
+# A JSON object key: a quoted run without quotes or backslashes, followed by a colon.
+_KEY_PATTERN = r'"([^"\\]*)"\s*:'
+
+
+def _needs_map(fast: str, text: str) -> Column:
+    """True when the line spells one of the log's keys in another case.
+
+    Only lines where the fast parse left some field NULL are tested, since only there can a
+    differently spelled key hide a value. The test extracts the line's keys with one regular
+    expression and looks for a key that equals a field name ignoring case but not exactly.
+    (When a key appears in two spellings with two non-NULL values, the log's spelling wins.)
+    """
+    names = RAW_SCHEMA.fieldNames()
+    lowered = F.array(*[F.lit(n.lower()) for n in names])
+    exact = F.array(*[F.lit(n) for n in names])
+    any_null = None
+    for name in names:
+        c = F.col(fast)[name].isNull()
+        any_null = c if any_null is None else any_null | c
+    keys = F.regexp_extract_all(F.col(text), F.lit(_KEY_PATTERN), 1)
+    variant = F.exists(
+        keys, lambda k: F.array_contains(lowered, F.lower(k)) & ~F.array_contains(exact, k)
+    )
+    return any_null & variant
+
+
+def _typed(v: Column, dtype: str) -> Column:
     if dtype == "double":
         unquoted = F.regexp_replace(v, r'^"(.*)"$', "$1")
         return unquoted.try_cast("double")
@@ -59,19 +95,27 @@ def _typed(kv: Column, name: str, dtype: str) -> Column:
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_reason`` (NULL for a good line) and the 15 typed impression fields to ``keep``."""
-    kv = _entries(F.col(line_col))
-    staged = lines.select(*keep, F.col(line_col).alias("_line"), kv.alias("_kv"))
+    text = F.btrim(F.col(line_col), F.lit(JSON_SPACE))
+    staged = lines.select(*keep, F.col(line_col).alias("_line"), text.alias("_t"))
+    staged = staged.select("*", F.from_json("_t", _FAST_SCHEMA, _FAST_OPTIONS).alias("_f"))
+    braces = F.col("_t").startswith("{") & F.col("_t").endswith("}")
+    rejected = braces & (F.col("_f").isNull() | F.col("_f._corrupt").isNotNull())
+    parsed = staged.select("*", (rejected | (braces & _needs_map("_f", "_t"))).alias("_slow"))
+    parsed = parsed.select("*", F.when(F.col("_slow"), _entries(F.col("_t"))).alias("_kv"))
+    is_object = braces & F.when(F.col("_slow"), F.col("_kv").isNotNull()).otherwise(F.col("_f").isNotNull())
     fields = []
     for f in RAW_SCHEMA.fields:
-        fields.append(_typed(F.col("_kv"), f.name, f.dataType.simpleString()).cast(f.dataType).alias(f.name))
+        exact = _typed(_field_text(F.col("_kv"), f.name), f.dataType.simpleString()).cast(f.dataType)
+        value = F.when(F.col("_slow"), exact).otherwise(F.col(f"_f.{f.name}"))
+        fields.append(F.when(is_object, value).alias(f.name))
+    typed = parsed.select(*keep, "_line", is_object.alias("_object"), *fields)
     impid = F.col("impid")
     reason = (
         F.when(F.btrim(F.col("_line"), F.lit(JSON_SPACE)) == "", F.lit(BAD_BLANK))
-        .when(F.col("_kv").isNull(), F.lit(BAD_NOT_OBJECT))
+        .when(~F.col("_object"), F.lit(BAD_NOT_OBJECT))
         .when(impid.isNull() | (impid == ""), F.lit(BAD_NO_IMPID))
     )
-    typed = staged.select(*keep, "_line", "_kv", *fields)
-    return typed.select("*", reason.alias("_reason")).drop("_kv")
+    return typed.select("*", reason.alias("_reason")).drop("_object")
 
 
 def good_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

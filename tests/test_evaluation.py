@@ -73,3 +73,19 @@ def test_deciles_cover_all_rows_in_order(spark):
         chunk = ordered[start:start + r["rows"]]
         assert abs(sum(chunk) / len(chunk) - r["mean_probability"]) < 1e-9
         start += r["rows"]
+
+
+def test_threshold_sweep_matches_counting(spark):
+    rng = random.Random(11)
+    rows = [((0.0 if rng.random() < 0.15 else 1.0), round(rng.random(), 2)) for _ in range(800)]
+    df = spark.createDataFrame(rows, "label_code double, click_probability double")
+    grid = [0.0, 0.1, 0.25, 0.5, 0.99, 1.0]
+    out = {r["threshold"]: r for r in evaluation.threshold_sweep(df, grid).collect()}
+    for t in grid:
+        n00 = sum(1 for c, p in rows if c == 0.0 and p >= t)
+        n01 = sum(1 for c, p in rows if c == 0.0 and p < t)
+        n10 = sum(1 for c, p in rows if c == 1.0 and p >= t)
+        r = out[t]
+        assert (r["n00"], r["n01"], r["n10"]) == (n00, n01, n10)
+        assert r["predicted_clicks"] == n00 + n10
+        assert r["click_precision"] == (None if n00 + n10 == 0 else 100.0 * n00 / (n00 + n10))

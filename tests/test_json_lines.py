@@ -79,7 +79,7 @@ def brute_parse(line):
     return None, row
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
 def test_parser_matches_plain_python(spark, scale):
     lines = spark.read.parquet(f"{data_dir(scale)}/raw_log_lines.parquet")
     parsed = json_lines.parse_lines(lines, "line", keep=("line_id",)).collect()
