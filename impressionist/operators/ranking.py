@@ -21,39 +21,47 @@ from impressionist.sources import storage
 _RECORD_BITS = 33
 
 
+# Rows per range partition when the caller gives no partition count; keeps each task's sort
+# and its share of the checkpoint write small whatever the input size.
+ROWS_PER_PARTITION = 2_000_000
+
+
 def global_row_number(
     df: DataFrame,
     order: Sequence[Column],
     out: str = "row_number",
     num_partitions: int | None = None,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> tuple[DataFrame, int]:
     """Return ``df`` with ``out`` = 1..N in ``order``, and N.
 
     ``order`` should be a total order (add a tiebreak column) when the numbering must be
     repeatable; rows equal on every order column may otherwise swap positions. A random salt
     is the last sort key, so a long run of equal keys (many identical rows) is spread over
-    several range partitions instead of landing in one task.
+    several range partitions instead of landing in one task. Without ``num_partitions`` the
+    partition count follows the row count (``rows_per_partition`` each).
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if num_partitions is None:
+        num_partitions = max(1, -(-df.count() // rows_per_partition))
     salted = df.withColumn("_salt", F.rand(17))
     keys = [*order, F.col("_salt")]
-    ranged = salted.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).drop("_salt")
+    ranged = salted.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys).drop("_salt")
     fixed = storage.cut_lineage(ranged)
     tagged = fixed.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), _RECORD_BITS)
-    sizes = tagged.groupBy(part.alias("_part")).count().collect()
-    offsets: dict[int, int] = {}
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _RECORD_BITS))
+    sizes = sorted((int(r["_part"]), int(r["count"])) for r in tagged.groupBy("_part").count().collect())
+    offsets = []
     total = 0
-    for row in sorted(sizes, key=lambda r: r["_part"]):
-        offsets[int(row["_part"])] = total
-        total += int(row["count"])
+    for part, count in sizes:
+        offsets.append((part, total))
+        total += count
     if not offsets:
         return fixed.withColumn(out, F.lit(None).cast("bigint")), 0
-    top = max(offsets)
-    table = F.array(*[F.lit(offsets.get(i, 0)).cast("bigint") for i in range(top + 1)])
+    # One row per partition: its size is bounded by the partition count, not by the data.
+    table = spark.createDataFrame(offsets, "_part long, _offset long")
     record = F.col("_mid").bitwiseAND(F.lit((1 << _RECORD_BITS) - 1))
-    numbered = tagged.withColumn(
-        out, F.element_at(table, (part + 1).cast("int")) + record + F.lit(1)
-    ).drop("_mid")
-    return numbered, total
+    numbered = tagged.join(F.broadcast(table), "_part").withColumn(
+        out, F.col("_offset") + record + F.lit(1)
+    )
+    return numbered.drop("_mid", "_part", "_offset"), total
