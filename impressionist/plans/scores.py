@@ -51,10 +51,14 @@ def merge_scores(
 ) -> None:
     """Upsert ``batch`` (request_id, label, click_probability) into the table at ``target_path``.
 
-    Requests in the batch take its values and ``scored_at``; all other rows stay as they were.
+    Requests in the batch take its values and ``scored_at`` (now, by default; a naive time is
+    read as UTC); all other rows stay as they were.
     ``replace`` treats the target as empty and rewrites the whole table with the batch.
     """
-    stamp = scored_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = scored_at or dt.datetime.now(dt.timezone.utc)
+    if stamp.tzinfo is None:
+        # A naive time is taken as UTC, whatever the machine's or session's time zone.
+        stamp = stamp.replace(tzinfo=dt.timezone.utc)
     incoming = batch.select(
         "request_id", "label", "click_probability", F.lit(stamp).cast("timestamp").alias("scored_at")
     ).withColumn("bucket", _bucket(buckets))
@@ -62,17 +66,23 @@ def merge_scores(
     if current is None:
         incoming.write.mode("overwrite").partitionBy("bucket").parquet(target_path)
         return
-    touched = incoming.select("bucket").distinct()
-    kept = current.join(F.broadcast(touched), "bucket", "left_semi").join(
-        incoming.select("request_id"), "request_id", "left_anti"
-    )
-    merged = storage.cut_lineage(kept.unionByName(incoming))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target_path)
-    )
+    # The batch is read three times below (buckets touched, keys replaced, rows added);
+    # persisting it computes the scores once.
+    incoming = incoming.persist()
+    try:
+        touched = incoming.select("bucket").distinct()
+        kept = current.join(F.broadcast(touched), "bucket", "left_semi").join(
+            incoming.select("request_id"), "request_id", "left_anti"
+        )
+        merged = storage.cut_lineage(kept.unionByName(incoming))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(target_path)
+        )
+    finally:
+        incoming.unpersist()
 
 
 def read_scores(spark: SparkSession, target_path: str) -> DataFrame:

@@ -58,8 +58,8 @@ def upsert_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all bid requests, merge them into an empty score table, then merge them again."""
     target = jobs.path_for(spark, data_dir, "tables", "request_scores")
     scored = jobs.thresholded_scores_default(spark, data_dir)
-    first = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    first = dt.datetime.now(dt.timezone.utc)
     scores.merge_scores(spark, target, scored, scored_at=first, replace=True)
-    second = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    second = dt.datetime.now(dt.timezone.utc)
     scores.merge_scores(spark, target, scored, scored_at=second)
     return scores.read_scores(spark, target)

@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from impressionist.operators import evaluation, features
 

@@ -3,7 +3,6 @@
 import json
 import math
 import re
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from impressionist import config
-from impressionist.plans import forest, jobs, logistic, models
+from impressionist.plans import forest, jobs, models
 from tests.conftest import data_dir
 
 SMALL = "sf0.001"
