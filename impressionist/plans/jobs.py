@@ -56,85 +56,101 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placement code per bid request: app 1, site 2, anything else 3."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "appOrSite", enc.placement_code("appOrSite").alias("placement_code"))
 
 
 def encode_os(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OS code per bid request: android 1, ios 2, windows 3, rim 4, else 0."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "os", enc.os_code("os").alias("os_code"))
 
 
 def encode_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daypart per bid request from its UTC hour: 20-23 h 1, 15-19 h 2, 10-14 h 3, 0-9 h 4, missing 5."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "timestamp", enc.daypart_code("timestamp").alias("daypart"))
 
 
 def encode_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exchange code per bid request: the first coded exchange id its text contains, else 0."""
     ids = codes(spark, data_dir).exchange_ids
     r = _requests(spark, data_dir)
     return r.select("request_id", "exchange", enc.exchange_code("exchange", ids).alias("exchange_code"))
 
 
 def encode_media(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Media code per bid request: the first coded media id its text contains, else 0."""
     ids = codes(spark, data_dir).media_ids
     r = _requests(spark, data_dir)
     return r.select("request_id", "media", enc.media_code("media", ids).alias("media_code"))
 
 
 def encode_ad_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad type code per bid request: exactly 0-3 as given, CLICK 4, anything else 5."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "type", enc.ad_type_code("type").alias("type_code"))
 
 
 def encode_orientation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orientation per bid request: landscape 2, portrait 3, square or missing size 0."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "size", enc.orientation_code("size").alias("orientation"))
 
 
 def format_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad size of each bid request as report text such as [320,50]."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "size", enc.size_text("size").alias("size_text"))
 
 
 def size_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad size of each bid request as a category such as 320x50 (N/A when missing)."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "size", enc.size_category("size").alias("size_category"))
 
 
 def fill_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publisher of each bid request with a missing value replaced by N/A."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "publisher", enc.fill_missing_text("publisher").alias("publisher_filled"))
 
 
 def fill_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User of each bid request with a missing value replaced by N/A."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "user", enc.fill_missing_text("user").alias("user_filled"))
 
 
 def normalize_interests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest text of each bid request as bare category-number tokens."""
     r = _requests(spark, data_dir)
     return r.select("request_id", "interests", enc.interest_tokens("interests").alias("tokens"))
 
 
 def interest_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IAB1..IAB26 flags per bid request: whether its tokens name each top category."""
     r = _requests(spark, data_dir)
     tokens = r.select("request_id", enc.interest_tokens("interests").alias("_t"))
     return tokens.select("request_id", *enc.interest_flag_columns("_t"))
 
 
 def impute_bid_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid floor of each bid request, missing or NaN values filled with the input's mean."""
     r = _requests(spark, data_dir)
     mean = features.bid_floor_mean(r)
     return r.select("request_id", "bidfloor", features.impute_bid_floor("bidfloor", mean).alias("bidFloor"))
 
 
 def select_scoring_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request key and the eleven raw columns that scoring encodes."""
     r = _requests(spark, data_dir)
     return features.select_columns(r, ["request_id", *features.SCORING_COLUMNS])
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid requests encoded in place for scoring, with the 26 interest flags appended."""
     return features.scoring_features(_requests(spark, data_dir), codes(spark, data_dir))
 
 
@@ -146,11 +162,13 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class code per labelled impression: no click 1.0, click or unknown 0.0."""
     log = _log(spark, data_dir)
     return log.select("impid", "label", enc.label_code("label").alias("label_code"))
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 38-column training feature table of every labelled impression (after impid)."""
     return features.training_features(_log(spark, data_dir), codes(spark, data_dir))
 
 
@@ -160,30 +178,36 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of all rows for each class code, both classes always present."""
     return sampling.class_balance(_labelled(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str, scheme: str = "share") -> DataFrame:
+    """Per-impression class weight from the share of clicks (scheme share or inverse)."""
     rows = _labelled(spark, data_dir).select("impid", "label_code")
     return sampling.class_weights(rows, "label_code", scheme=scheme)
 
 
 def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency rank of each impression's class code, the more common class ranked 0."""
     rows = _labelled(spark, data_dir).select("impid", "label_code")
     return features.index_label(rows).select("impid", "label_code", "pred")
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency ranks of the five coded categories that logistic regression uses."""
     feats = features.training_features(_log(spark, data_dir), codes(spark, data_dir), bid_floor=0.0)
     return features.index_categories(feats)
 
 
 def assemble_forest_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 34 forest inputs of each impression as an array of doubles, in model order."""
     feats = training_features(spark, data_dir)
     return features.assemble(feats, config.FOREST_INPUTS)
 
 
 def assemble_logistic_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six logistic-regression inputs of each impression as an array of doubles."""
     feats = features.training_features(_log(spark, data_dir), codes(spark, data_dir))
     cols = list(config.INDEXED_CATEGORIES)
     indexer = features.category_indexer(cols, handle_invalid="error").fit(feats)
@@ -192,19 +216,23 @@ def assemble_logistic_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """A fixed number of labelled impressions, in no stated order, for previews and timing."""
     return _log(spark, data_dir).limit(n)
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = config.SEED) -> DataFrame:
+    """Every labelled impression with its rank in a repeatable seeded random order."""
     return sampling.shuffle_rows(_log(spark, data_dir), seed)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, fraction: float = config.FOREST_HOLDOUT) -> DataFrame:
+    """Training or hold-out side of every labelled impression, by a seeded hash of impid."""
     log = _log(spark, data_dir)
     return log.select("impid", sampling.split_side("impid", fraction, config.SEED).alias("side"))
 
 
 def undersample_classes(spark: SparkSession, data_dir: str, keep_class: float | str = config.NO_CLICK) -> DataFrame:
+    """One class kept whole and the other capped at its size, repeatably."""
     return sampling.undersample(_labelled(spark, data_dir), "label_code", keep_class=keep_class)
 
 
@@ -229,15 +257,18 @@ def _stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions per (actual, predicted) class for the stand-in rule, four cells."""
     return evaluation.confusion_matrix(_stand_in(spark, data_dir), "label_code", "prediction")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, click recall and click precision in percent for the stand-in rule."""
     counts = evaluation.confusion_counts(_stand_in(spark, data_dir), "label_code", "prediction")
     return evaluation.metrics_from_counts(counts).select("rows", "accuracy", "click_recall", "click_precision")
 
 
 def indexed_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stand-in rule's matrix against frequency-indexed labels, as regression reports it."""
     indexed = features.index_label(_stand_in(spark, data_dir), "label_code", "pred")
     return evaluation.confusion_matrix(indexed, "pred", "prediction", actual_name="pred")
 
@@ -284,19 +315,23 @@ def saved_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def train_click_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate on the hold-out fifth and save the click forest; one-row report."""
     return forest.training_report(spark, trained_forest(spark, data_dir))
 
 
 def predict_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every bid request with the saved forest and write the CSV report."""
     report = forest.prediction_report(_requests(spark, data_dir), codes(spark, data_dir), saved_forest(spark, data_dir))
     return forest.write_csv_report(report, path_for(spark, data_dir, "reports", "predictions"))
 
 
 def thresholded_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bid request scores under per-class thresholds 0.965 (click) and 0.035."""
     return forest.thresholded_scores(_requests(spark, data_dir), codes(spark, data_dir), saved_forest(spark, data_dir))
 
 
 def click_probability_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out rows in ten equal groups by click probability, with actual click rates."""
     scored = trained_forest(spark, data_dir).test_scored
     return evaluation.probability_deciles(scored, "label_code", "click_probability")
 
@@ -316,10 +351,12 @@ def click_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each of the 34 forest inputs in the fitted forest."""
     return forest.feature_importance(spark, trained_forest(spark, data_dir).model)
 
 
 def balanced_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest trained on a class-balanced training side, evaluated on the untouched hold-out."""
     def build():
         trained = forest.train_forest(_log(spark, data_dir), codes(spark, data_dir), balance="minority")
         models.save(trained.model, forest_model_path(spark, data_dir, "balanced_forest"))
@@ -329,6 +366,7 @@ def balanced_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold search over forest size and depth; the best is refitted and saved."""
     def build():
         summary, best, final = forest.cross_validate(_log(spark, data_dir), codes(spark, data_dir))
         models.save(final, forest_model_path(spark, data_dir, "cross_validated_forest"))
@@ -355,10 +393,12 @@ def trained_logistic(spark: SparkSession, data_dir: str) -> logistic.TrainedLogi
 
 
 def train_click_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate on a 30% hold-out and save logistic regression; one-row report."""
     return logistic.training_report(spark, trained_logistic(spark, data_dir))
 
 
 def train_weighted_logistic(spark: SparkSession, data_dir: str, scheme: str = "share") -> DataFrame:
+    """Logistic regression trained with class weights; one-row hold-out report."""
     def build():
         trained = logistic.train_logistic(_log(spark, data_dir), codes(spark, data_dir), weighting=scheme)
         return logistic.training_report(spark, trained)
@@ -367,6 +407,7 @@ def train_weighted_logistic(spark: SparkSession, data_dir: str, scheme: str = "s
 
 
 def score_with_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every bid request with the saved logistic model, unseen codes included."""
     path = logistic_model_path(spark, data_dir)
     model = models.try_load(path)
     if model is None:
@@ -379,14 +420,17 @@ def score_with_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_rate_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, labelled rows, clicks and click rate per raw publisher value."""
     return profiles.click_rate_by_publisher(_log(spark, data_dir))
 
 
 def top_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 publishers with most impressions and their share of all traffic."""
     return profiles.top_publishers(_log(spark, data_dir), 20)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: rows, NULLs, blanks and exact distinct values."""
     return profiles.raw_column_profile(_log(spark, data_dir))
 
 
@@ -395,34 +439,42 @@ def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interest_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw interest tokens that are not known tags, with occurrences and rows."""
     return profiles.interest_tag_audit(_log(spark, data_dir), _categories(spark, data_dir))
 
 
 def click_rate_by_interest_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, clicks and click rate per known interest tag (trimmed, upper-cased tokens)."""
     return profiles.click_rate_by_interest_tag(_log(spark, data_dir), _categories(spark, data_dir))
 
 
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions per timestamp status: null, zero, milliseconds, in span, outside span."""
     return profiles.timestamp_audit(_log(spark, data_dir))
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC date of in-span impressions: rows, clicks and distinct users."""
     return profiles.daily_traffic(_log(spark, data_dir))
 
 
 def click_rate_by_feature_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, clicks and click rate for every value of every encoded feature."""
     return profiles.click_rate_by_feature_code(_log(spark, data_dir), codes(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index per encoded feature, scoring traffic against training."""
     return profiles.feature_drift(_log(spark, data_dir), _requests(spark, data_dir), codes(spark, data_dir))
 
 
 def bid_floor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate bid-floor quantiles (rank error well under 1%)."""
     return profiles.bid_floor_quantiles(_log(spark, data_dir))
 
 
 def distinct_users_per_publisher_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct users per publisher (within 10%)."""
     return profiles.distinct_users_per_publisher(_log(spark, data_dir))
 
 
@@ -434,6 +486,7 @@ def dedupe_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_impids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impression ids seen in differing versions, with copies, versions and labels."""
     return dedupe.conflicting_ids(_log(spark, data_dir), "impid")
 
 
@@ -445,6 +498,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse raw JSON lines into the impression table and quarantine; returns good rows."""
     good, _bad = json_lines.ingest(
         _lines(spark, data_dir),
         path_for(spark, data_dir, "tables", "ingested_impressions"),
@@ -461,6 +515,7 @@ def read_log_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: lines, unreadable lines, re-delivered lines, first and last arrival."""
     return json_lines.landing_file_health(_lines(spark, data_dir))
 
 

@@ -23,6 +23,7 @@ def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 
 def stream_ingest_raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed JSON lines into the impression table and quarantine; returns good rows."""
     checkpoint, out = _paths(spark, data_dir, "ingest_raw_log_lines")
     pipelines.ingest_lines(
         spark,
@@ -35,6 +36,7 @@ def stream_ingest_raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_score_bid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bid requests through the saved forest into an append-only score table."""
     checkpoint, out = _paths(spark, data_dir, "score_bid_requests")
     model = jobs.saved_forest(spark, data_dir)
     pipelines.score_requests(
@@ -49,6 +51,7 @@ def stream_score_bid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the labelled log into hourly impression and click counts, late rows included."""
     checkpoint, out = _paths(spark, data_dir, "hourly_clicks")
     pipelines.hourly_clicks(spark, tables.table_path(data_dir, "impression_log"), out, checkpoint)
     return pipelines.read_hourly(spark, out)
