@@ -34,20 +34,25 @@ REQUEST_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())] + [
 ])
 
 
-def stream_source(path: str) -> tuple[str, dict]:
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict]:
     """Folder and reader options for a stream over ``path``.
 
-    A landing folder is read as it is. A single table file is read through its folder with a
-    file-name filter, since the streaming file source watches folders.
+    A folder (a landing folder, or a table written as part files) is watched as it is. A
+    single file is read through its folder with a file-name filter, since the streaming file
+    source watches folders.
     """
-    if path.endswith(".parquet"):
-        folder, _, name = path.rstrip("/").rpartition("/")
-        return folder, {"pathGlobFilter": name}
+    name = path.rstrip("/").rpartition("/")[2]
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        files = []
+    if len(files) == 1 and files[0].rstrip("/").rpartition("/")[2] == name:
+        return path.rstrip("/").rpartition("/")[0], {"pathGlobFilter": name}
     return path, {}
 
 
 def _reader(spark: SparkSession, schema: T.StructType, source: str, max_files_per_trigger: int | None):
-    folder, options = stream_source(source)
+    folder, options = stream_source(spark, source)
     reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

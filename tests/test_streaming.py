@@ -111,3 +111,11 @@ def test_upsert_job_has_one_row_per_request(spark):
     n = spark.read.parquet(f"{d}/bid_requests.parquet").count()
     assert out.count() == n and out.select("request_id").distinct().count() == n
     assert out.select("scored_at").distinct().count() == 1
+
+
+def test_stream_source_handles_files_and_folders(spark, scratch):
+    single = f"{data_dir('odd')}/impression_log.parquet"
+    folder, options = pipelines.stream_source(spark, single)
+    assert folder == data_dir("odd") and options == {"pathGlobFilter": "impression_log.parquet"}
+    spark.read.parquet(single).repartition(3).write.parquet(f"{scratch}/t.parquet")
+    assert pipelines.stream_source(spark, f"{scratch}/t.parquet") == (f"{scratch}/t.parquet", {})
