@@ -39,11 +39,13 @@ def global_row_number(
     repeatable; rows equal on every order column may otherwise swap positions. A random salt
     is the last sort key, so a long run of equal keys (many identical rows) is spread over
     several range partitions instead of landing in one task. Without ``num_partitions`` the
-    partition count follows the row count (``rows_per_partition`` each).
+    partition count follows the row count (``rows_per_partition`` each), and is at least the
+    number of tasks the cluster runs at once.
     """
     spark = df.sparkSession
     if num_partitions is None:
-        num_partitions = max(1, -(-df.count() // rows_per_partition))
+        by_size = -(-df.count() // rows_per_partition)
+        num_partitions = max(spark.sparkContext.defaultParallelism, by_size, 1)
     salted = df.withColumn("_salt", F.rand(17))
     keys = [*order, F.col("_salt")]
     ranged = salted.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys).drop("_salt")
