@@ -156,6 +156,19 @@ def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(lookup[n.lower()]).alias(n) for n in names])
 
 
+# Raw columns that training encodes, in the original selection order (impid, city and
+# network are left out).
+TRAINING_COLUMNS = [
+    "appOrSite", "timestamp", "size", "label", "os", "bidfloor", "publisher", "media", "user",
+    "interests", "type", "exchange",
+]
+
+
+def select_training_columns(df: DataFrame) -> DataFrame:
+    """The twelve raw columns that training encodes, matched ignoring case."""
+    return select_columns(df, TRAINING_COLUMNS)
+
+
 # Raw columns that scoring encodes, in the original selection order.
 SCORING_COLUMNS = [
     "appOrSite", "timestamp", "size", "os", "bidfloor", "publisher", "media", "user",

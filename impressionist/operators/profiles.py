@@ -272,18 +272,28 @@ def feature_drift(
 ) -> DataFrame:
     """Population stability index per feature between training and scoring code shares.
 
-    psi = sum over codes of (s - t) ln(s / t), shares of 0 replaced by ``floor``. Both
-    sides are reduced to a few rows per feature before they are joined.
+    psi = sum over codes of (s - t) ln(s / t), shares of 0 replaced by ``floor``. Both sides
+    are reduced to a few rows per feature before they are joined; each side's row count is the
+    sum of one feature's code counts, so no separate count pass is needed.
     """
     t = code_shares(training, codes, features).withColumnRenamed("rows", "t_rows")
     s = code_shares(scoring, codes, features).withColumnRenamed("rows", "s_rows")
-    t_total = training.count()
-    s_total = scoring.count()
-    both = t.join(s, ["feature", "code"], "full")
-    ts = F.coalesce(F.col("t_rows"), F.lit(0)) / F.lit(max(t_total, 1))
-    ss = F.coalesce(F.col("s_rows"), F.lit(0)) / F.lit(max(s_total, 1))
-    ts = F.when(ts == 0, F.lit(floor)).otherwise(ts)
-    ss = F.when(ss == 0, F.lit(floor)).otherwise(ss)
+    per_feature = Window.partitionBy("feature")
+    both = t.join(s, ["feature", "code"], "full").select(
+        "feature",
+        F.coalesce(F.col("t_rows"), F.lit(0)).alias("t_rows"),
+        F.coalesce(F.col("s_rows"), F.lit(0)).alias("s_rows"),
+    )
+    # A handful of rows per feature: the window runs on the reduced counts only.
+    both = both.select(
+        "*",
+        F.sum("t_rows").over(per_feature).alias("t_total"),
+        F.sum("s_rows").over(per_feature).alias("s_total"),
+    )
+    ts = F.try_divide(F.col("t_rows").cast("double"), F.col("t_total"))
+    ss = F.try_divide(F.col("s_rows").cast("double"), F.col("s_total"))
+    ts = F.when(F.coalesce(ts, F.lit(0.0)) == 0, F.lit(floor)).otherwise(ts)
+    ss = F.when(F.coalesce(ss, F.lit(0.0)) == 0, F.lit(floor)).otherwise(ss)
     term = (ss - ts) * F.ln(ss / ts)
     return both.groupBy("feature").agg(F.sum(term).alias("psi"), F.count("*").alias("codes"))
 

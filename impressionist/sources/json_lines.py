@@ -148,6 +148,18 @@ def ingest(raw_lines: DataFrame, impressions_path: str, quarantine_path: str) ->
     return spark.read.parquet(impressions_path), spark.read.parquet(quarantine_path)
 
 
+def read_json_log(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read JSON Lines log files with the log's declared schema: (typed rows, bad lines).
+
+    The files are read as text and every line goes through :func:`parse_lines`, so there is no
+    inference pass, keys match ignoring case, and unreadable lines are returned (with their
+    reason) instead of becoming rows of NULLs.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    parsed = parse_lines(lines, "line")
+    return good_rows(parsed), bad_lines(parsed)
+
+
 def read_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Read JSON Lines files letting the reader infer types, keeping bad text in ``_corrupt_record``.
 

@@ -158,3 +158,24 @@ def test_inferred_read_keeps_every_line(spark):
     names = [c.lower() for c in out.columns]
     assert len(names) == len(set(names))
     assert out.where(F.col("_corrupt_record").isNotNull()).count() > 0
+
+
+def test_json_log_files_round_trip(spark, scratch):
+    log = spark.read.parquet(f"{data_dir('odd')}/impression_log.parquet")
+    log.write.json(f"{scratch}/log")
+    with open(f"{scratch}/log/extra.json", "w", encoding="utf-8") as f:
+        # A made-up truncated line, to check that bad lines come back separately.
+        f.write('{"impid": "cut-off", "appOrSite": "ap\n')
+    good, bad = json_lines.read_json_log(spark, f"{scratch}/log")
+    cols = log.columns
+    assert rows_of([r.asDict() for r in good.collect()], cols) == rows_of([r.asDict() for r in log.collect()], cols)
+    assert [r["reason"] for r in bad.collect()] == ["not_a_json_object"]
+
+
+def test_select_training_columns(spark):
+    from impressionist.operators import features
+
+    log = spark.read.parquet(f"{data_dir('odd')}/impression_log.parquet").withColumnRenamed("bidfloor", "BidFloor")
+    out = features.select_training_columns(log)
+    assert out.columns == features.TRAINING_COLUMNS
+    assert out.count() == log.count()
