@@ -14,4 +14,6 @@ Layout:
 - ``streaming``: Structured Streaming versions of ingest, scoring and hourly counts.
 """
 
-__all__ = ["config"]
+__version__ = "1.0.0"
+
+__all__ = ["config", "__version__"]

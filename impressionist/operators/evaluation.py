@@ -174,3 +174,37 @@ def threshold_sweep(
         "click_recall",
         "click_precision",
     )
+
+
+def calibration_bands(
+    scored: DataFrame,
+    bands: int = 20,
+    actual: str = "label_code",
+    score: str = "click_probability",
+) -> DataFrame:
+    """Mean predicted click probability against the actual click rate, per probability band.
+
+    Band k (1..``bands``) holds scores in [(k-1)/bands, k/bands), the last band including 1.
+    A well calibrated model has mean_probability close to click_rate in every band. One
+    aggregate with a partial stage; only non-empty bands appear.
+    """
+    p = F.col(score).cast("double")
+    band = F.least(F.floor(p * F.lit(bands)) + 1, F.lit(bands)).cast("int")
+    return (
+        scored.where(p.isNotNull())
+        .groupBy(band.alias("band"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col(actual) == config.CLICK).alias("clicks"),
+            F.avg(p).alias("mean_probability"),
+        )
+        .select(
+            "band",
+            ((F.col("band") - 1) / F.lit(float(bands))).alias("low"),
+            (F.col("band") / F.lit(float(bands))).alias("high"),
+            "rows",
+            "clicks",
+            "mean_probability",
+            (F.col("clicks") / F.col("rows")).alias("click_rate"),
+        )
+    )

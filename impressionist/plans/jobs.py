@@ -25,9 +25,6 @@ from impressionist.sources import json_lines, storage, tables
 _lock = threading.RLock()
 _shared: dict[tuple, object] = {}
 
-MODEL_VERSION = "v2"
-
-
 def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, storage.dataset_root(spark, data_dir), name)
 
@@ -290,7 +287,7 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_model_path(spark: SparkSession, data_dir: str, name: str = "click_forest") -> str:
-    return path_for(spark, data_dir, "models", f"{name}_{MODEL_VERSION}")
+    return path_for(spark, data_dir, "models", name)
 
 
 def trained_forest(spark: SparkSession, data_dir: str) -> forest.TrainedModel:
@@ -350,6 +347,11 @@ def click_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(scored, SWEEP_THRESHOLDS)
 
 
+def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean click probability against actual click rate in 20 probability bands of the hold-out."""
+    return evaluation.calibration_bands(trained_forest(spark, data_dir).test_scored, 20)
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each of the 34 forest inputs in the fitted forest."""
     return forest.feature_importance(spark, trained_forest(spark, data_dir).model)
@@ -380,7 +382,7 @@ def cross_validated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_model_path(spark: SparkSession, data_dir: str) -> str:
-    return path_for(spark, data_dir, "models", f"click_logistic_{MODEL_VERSION}")
+    return path_for(spark, data_dir, "models", "click_logistic")
 
 
 def trained_logistic(spark: SparkSession, data_dir: str) -> logistic.TrainedLogistic:

@@ -48,11 +48,17 @@ def output_root(spark: SparkSession) -> str:
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
-    """Output folder for one input dataset, so models trained on different data never mix."""
+    """Output folder for one input dataset and package version.
+
+    Models trained on different data never mix, and a new version of the package never
+    resumes a stream checkpoint or loads a model written by another version.
+    """
+    from impressionist import __version__
+
     norm = os.path.normpath(data_dir)
     tag = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
     name = os.path.basename(norm) or "data"
-    return f"{output_root(spark)}/{name}-{tag}"
+    return f"{output_root(spark)}/v{__version__}/{name}-{tag}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

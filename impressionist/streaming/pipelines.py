@@ -168,11 +168,17 @@ def hourly_clicks(
     """
     stream = _reader(spark, tables.RAW_SCHEMA, source, max_files_per_trigger)
     rows = stream.where(timestamp_status("timestamp") == "in_span").select(
-        F.floor(F.col("timestamp") / 3600).cast("bigint").alias("hour_id"),
+        F.timestamp_seconds("timestamp").alias("event_time"),
         is_click("label").alias("_click"),
     )
-    counts = rows.groupBy("hour_id").agg(
-        F.count("*").alias("rows"), F.count_if("_click").alias("clicks")
+    counts = (
+        rows.groupBy(F.window("event_time", "1 hour"))
+        .agg(F.count("*").alias("rows"), F.count_if("_click").alias("clicks"))
+        .select(
+            (F.unix_seconds(F.col("window.start")) / 3600).cast("bigint").alias("hour_id"),
+            "rows",
+            "clicks",
+        )
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

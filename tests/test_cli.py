@@ -13,10 +13,10 @@ def test_train_then_predict(spark, scratch, capsys):
     try:
         main([data_dir("sf0.001"), "train", "--output-dir", scratch])
         assert "model saved to" in capsys.readouterr().out
-        assert glob.glob(f"{scratch}/*/models/click_forest_*/stages")
+        assert glob.glob(f"{scratch}/*/*/models/click_forest/stages")
         main([data_dir("sf0.001"), "predict", "--output-dir", scratch])
         assert "rows written to" in capsys.readouterr().out
-        reports = glob.glob(f"{scratch}/*/reports/predictions/part-*.csv")
+        reports = glob.glob(f"{scratch}/*/*/reports/predictions/part-*.csv")
         assert reports
         with open(reports[0], encoding="utf-8") as f:
             assert f.readline().startswith("label,request_id,impid")

@@ -88,3 +88,22 @@ def test_threshold_sweep_matches_counting(spark):
         assert (r["n00"], r["n01"], r["n10"]) == (n00, n01, n10)
         assert r["predicted_clicks"] == n00 + n10
         assert r["click_precision"] == (None if n00 + n10 == 0 else 100.0 * n00 / (n00 + n10))
+
+
+def test_calibration_bands_match_counting(spark):
+    rng = random.Random(13)
+    rows = [((0.0 if rng.random() < 0.2 else 1.0), rng.random()) for _ in range(700)] + [(0.0, 1.0), (1.0, 0.0)]
+    df = spark.createDataFrame(rows, "label_code double, click_probability double")
+    out = {r["band"]: r for r in evaluation.calibration_bands(df, 10).collect()}
+    expected = {}
+    for c, p in rows:
+        b = min(int(p * 10) + 1, 10)
+        e = expected.setdefault(b, [0, 0, 0.0])
+        e[0] += 1
+        e[1] += c == 0.0
+        e[2] += p
+    assert sorted(out) == sorted(expected)
+    for b, (n, clicks, total) in expected.items():
+        assert out[b]["rows"] == n and out[b]["clicks"] == clicks
+        assert abs(out[b]["mean_probability"] - total / n) < 1e-9
+    assert sum(r["rows"] for r in out.values()) == len(rows)
