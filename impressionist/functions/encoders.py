@@ -42,17 +42,21 @@ def os_code(c: Column | str = "os") -> Column:
     )
 
 
-def id_code(c: Column | str, ids: Sequence[str]) -> Column:
-    """Code ``k`` for the first of ``ids`` (k counted from 1) contained in ``c``, case-sensitive; else 0."""
-    return substring_rules(c, [(i, k) for k, i in enumerate(ids, start=1)], 0)
+def id_code(c: Column | str, ids: Sequence[str] | Sequence[tuple[int, str]]) -> Column:
+    """The smallest code whose id ``c`` contains (case-sensitive substring); else 0.
+
+    ``ids`` is either ids in code order (codes 1, 2, ...) or (code, id) pairs.
+    """
+    pairs = [(k, i) for k, i in enumerate(ids, start=1)] if ids and isinstance(ids[0], str) else list(ids)
+    return substring_rules(c, [(i, k) for k, i in sorted(pairs)], 0)
 
 
-def exchange_code(c: Column | str = "exchange", ids: Sequence[str] | None = None) -> Column:
+def exchange_code(c: Column | str = "exchange", ids: Sequence | None = None) -> Column:
     """Exchange text to the code of the first coded exchange id it contains; else 0."""
     return id_code(c, config.DEFAULT_EXCHANGE_IDS if ids is None else ids)
 
 
-def media_code(c: Column | str = "media", ids: Sequence[str] | None = None) -> Column:
+def media_code(c: Column | str = "media", ids: Sequence | None = None) -> Column:
     """Media text to the code of the first coded media id it contains; else 0."""
     return id_code(c, config.DEFAULT_MEDIA_IDS if ids is None else ids)
 
@@ -76,12 +80,15 @@ def hour_of_day(c: Column | str = "timestamp", time_zone: str = "UTC") -> Column
     """Hour of day of an epoch-second value in ``time_zone``.
 
     In UTC this is plain arithmetic on the seconds, so any bigint is accepted (values that
-    look like milliseconds are still read as seconds). Other zones go through a timestamp.
+    look like milliseconds are still read as seconds). Other zones convert a zone-free
+    timestamp, so the session's own time zone never enters the result.
     """
     c = _col(c)
     if time_zone.upper() in ("UTC", "Z", "GMT", "+00:00"):
         return F.floor(F.pmod(c, F.lit(86400)) / 3600).cast("int")
-    return F.hour(F.from_utc_timestamp(F.timestamp_seconds(c), time_zone))
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    utc_wall = F.timestamp_add("SECOND", c, epoch)
+    return F.hour(F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_wall))
 
 
 def daypart_code(c: Column | str = "timestamp", time_zone: str = "UTC") -> Column:

@@ -22,10 +22,13 @@ from impressionist.sources import tables
 
 @dataclass(frozen=True)
 class Codes:
-    """Parameters of the category rules: coded exchange and media ids, and the time zone."""
+    """Parameters of the category rules: coded exchange and media ids, and the time zone.
 
-    exchange_ids: tuple[str, ...] = field(default_factory=lambda: tuple(config.DEFAULT_EXCHANGE_IDS))
-    media_ids: tuple[str, ...] = field(default_factory=lambda: tuple(config.DEFAULT_MEDIA_IDS))
+    Ids are given in code order (codes 1, 2, ...) or as (code, id) pairs.
+    """
+
+    exchange_ids: tuple = field(default_factory=lambda: tuple(config.DEFAULT_EXCHANGE_IDS))
+    media_ids: tuple = field(default_factory=lambda: tuple(config.DEFAULT_MEDIA_IDS))
     time_zone: str = "UTC"
 
 

@@ -60,26 +60,22 @@ def raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_log_lines")
 
 
-def coded_ids(codes: DataFrame, id_col: str, code_col: str = "code") -> list[str]:
-    """Return the ids of a code table in code order (code 1 first).
+def coded_ids(codes: DataFrame, id_col: str, code_col: str = "code") -> list[tuple[int, str]]:
+    """(code, id) pairs of a code table's coded rows, smallest code first.
 
     Rows without a code are left out. The table is a fixed lookup of a few rows; its size is
-    checked before it reaches the driver, and codes must run 1, 2, ... without gaps, because
-    each id becomes one substring rule and the rule's position is its code.
+    checked before it reaches the driver, since each coded id becomes one literal rule.
     """
     coded = codes.where(F.col(code_col).isNotNull()).select(code_col, id_col)
-    rows = coded.orderBy(code_col).limit(MAX_CODED_IDS + 1).collect()
+    rows = coded.orderBy(code_col, id_col).limit(MAX_CODED_IDS + 1).collect()
     if len(rows) > MAX_CODED_IDS:
         raise ValueError(f"code table has more than {MAX_CODED_IDS} coded rows")
-    codes_seen = [int(r[0]) for r in rows]
-    if codes_seen != list(range(1, len(rows) + 1)):
-        raise ValueError(f"codes must run 1..n without gaps or repeats, got {codes_seen}")
-    return [r[1] for r in rows]
+    return [(int(r[0]), r[1]) for r in rows]
 
 
-def exchange_ids(spark: SparkSession, data_dir: str) -> list[str]:
+def exchange_ids(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
     return coded_ids(read_table(spark, data_dir, "ad_exchanges"), "exchange_id")
 
 
-def media_ids(spark: SparkSession, data_dir: str) -> list[str]:
+def media_ids(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
     return coded_ids(read_table(spark, data_dir, "media_sources"), "media_id")

@@ -107,3 +107,32 @@ def test_training_features_keeps_every_row_and_has_no_nulls(spark):
     assert len(out.columns) == 39
     nulls = out.select([F.count_if(F.col(c).isNull()).alias(c) for c in out.columns]).first()
     assert all(v == 0 for v in nulls)
+
+
+def test_id_code_with_code_gaps_and_shared_codes(spark):
+    pairs = [(1, "E1"), (3, "E3"), (3, "F3"), (4, "E4")]
+    data = ["E1", "E3", "F3", "E4,E3", "E2", None]
+    assert values(spark, data, T.StringType(), lambda c: enc.exchange_code(c, pairs)) == [1, 3, 3, 3, 0, 0]
+
+
+def test_code_table_pairs(spark):
+    from impressionist.sources import tables
+
+    codes = spark.createDataFrame(
+        [("a", 2, "x"), ("b", None, "y"), ("c", 1, "z"), ("d", 4, "w")], "exchange_id string, code int, exchange_name string")
+    assert tables.coded_ids(codes, "exchange_id") == [(1, "c"), (2, "a"), (4, "d")]
+
+
+def test_daypart_in_another_zone_ignores_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = {}
+        for session_zone in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            # 1788220800 is 2026-09-01 00:00 UTC, 20:00 the evening before in New York (EDT).
+            got[session_zone] = values(
+                spark, [1788220800, 1788220800 + 5 * 3600], T.LongType(),
+                lambda c: enc.hour_of_day(c, "America/New_York"))
+        assert got["UTC"] == got["Asia/Tokyo"] == [20, 1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
