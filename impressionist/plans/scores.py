@@ -1,10 +1,9 @@
 """A persistent score table keyed by request, merged batch by batch.
 
 The table is Parquet partitioned into hash buckets of ``request_id``. A merge rewrites only
-the buckets the batch touches: their old rows minus the batch's requests, plus the batch.
-The merged buckets are first written to the checkpoint folder, which cuts the plan's link
-to the files being replaced, then swapped in with a dynamic partition overwrite. Merging
-the same batch twice leaves one row per request.
+the buckets the batch touches (see :mod:`impressionist.sources.upsert`): their old rows
+minus the batch's requests, plus the batch. Merging the same batch twice leaves one row per
+request.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressionist.sources import storage
+from impressionist.sources import upsert
 
 SCORE_SCHEMA = T.StructType(
     [
@@ -33,14 +32,6 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("request_id")), F.lit(buckets)).cast("int")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        stored = T.StructType(SCORE_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-        return spark.read.schema(stored).parquet(path)
-    except Exception:
-        return None
-
-
 def merge_scores(
     spark: SparkSession,
     target_path: str,
@@ -62,27 +53,7 @@ def merge_scores(
     incoming = batch.select(
         "request_id", "label", "click_probability", F.lit(stamp).cast("timestamp").alias("scored_at")
     ).withColumn("bucket", _bucket(buckets))
-    current = None if replace else _read(spark, target_path)
-    if current is None:
-        incoming.write.mode("overwrite").partitionBy("bucket").parquet(target_path)
-        return
-    # The batch is read three times below (buckets touched, keys replaced, rows added);
-    # persisting it computes the scores once.
-    incoming = incoming.persist()
-    try:
-        touched = incoming.select("bucket").distinct()
-        kept = current.join(F.broadcast(touched), "bucket", "left_semi").join(
-            incoming.select("request_id"), "request_id", "left_anti"
-        )
-        merged = storage.cut_lineage(kept.unionByName(incoming))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(target_path)
-        )
-    finally:
-        incoming.unpersist()
+    upsert.upsert_partitions(spark, target_path, incoming, ["request_id"], "bucket", replace=replace)
 
 
 def read_scores(spark: SparkSession, target_path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from impressionist.functions import encoders as enc
 from impressionist.operators.features import Codes, model_inputs
 from impressionist.operators.profiles import is_click, timestamp_status
 from impressionist.plans import models
-from impressionist.sources import json_lines, tables
+from impressionist.sources import json_lines, tables, upsert
 
 RAW_LINE_SCHEMA = T.StructType(
     [
@@ -163,8 +163,9 @@ def hourly_clicks(
     """Count in-span impressions and clicks per UTC hour of impression time, from a stream.
 
     Late rows count in the hour of their own timestamp: there is no watermark, so the state
-    keeps one small counter pair per hour ever seen. Each batch writes only the hours it
-    revised, replacing those hours' partitions in the output table.
+    keeps one small counter pair per hour ever seen. Each batch upserts the hours it revised
+    into the output table, which is partitioned by UTC day with one file per day; only the
+    days holding revised hours are rewritten, and replaying a batch rewrites them identically.
     """
     stream = _reader(spark, tables.RAW_SCHEMA, source, max_files_per_trigger)
     rows = stream.where(timestamp_status("timestamp") == "in_span").select(
@@ -179,10 +180,13 @@ def hourly_clicks(
             "rows",
             "clicks",
         )
+        .withColumn("day_id", F.floor(F.col("hour_id") / 24).cast("bigint"))
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_partitions(batch, output_path, "hour_id")
+        upsert.upsert_partitions(
+            batch.sparkSession, output_path, batch, ["hour_id"], "day_id", one_file_per_partition=True
+        )
 
     writer = (
         counts.writeStream.outputMode("update")
