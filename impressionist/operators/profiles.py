@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from impressionist import config
 from impressionist.functions import encoders as enc
 from impressionist.operators.features import Codes, encoded_column
+from impressionist.sources import storage
 
 # Broadcast a dimension table only up to this many rows; larger ones are shuffle-joined.
 BROADCAST_MAX_ROWS = 100_000
@@ -334,6 +335,8 @@ def distinct_users_per_publisher(
         F.count("*").alias("rows"),
         F.approx_count_distinct("user", rsd).alias("sketch"),
     )
+    # One row per publisher, used three times below: written once so the full pass runs once.
+    est = storage.cut_lineage(est)
     small = broadcast_if_small(est.where(F.col("sketch") < exact_below).select(F.col("publisher").alias("_p")))
     exact = (
         df.join(small, df["publisher"].eqNullSafe(small["_p"]), "left_semi")
