@@ -21,6 +21,7 @@ from impressionist import config
 from impressionist.functions import encoders as enc
 from impressionist.operators import evaluation, sampling
 from impressionist.operators.features import Codes, model_inputs
+from impressionist.operators.partitioning import spread
 from impressionist.plans import models
 
 
@@ -211,7 +212,7 @@ def cross_validate(
     separate Spark jobs over the same persisted training rows.
     """
     train, _ = split_inputs(impressions, codes, fraction, seed)
-    train = models.spread(train.withColumn("_fold", fold_column("impid", folds, seed))).persist()
+    train = spread(train.withColumn("_fold", fold_column("impid", folds, seed))).persist()
     try:
         tasks = [(t, d, k) for (t, d) in grid for k in range(folds)]
 

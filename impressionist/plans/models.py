@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from impressionist import config
 from impressionist.functions import encoders as enc
 from impressionist.operators import evaluation
+from impressionist.operators.partitioning import spread
 from impressionist.operators.features import category_indexer
 
 
@@ -69,19 +70,6 @@ def logistic_pipeline(
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least as many partitions as the cluster runs tasks at once.
-
-    Model fitting makes many passes over its input, each with one task per partition; a
-    small input read as a couple of large files would otherwise use a couple of cores. Inputs
-    that already have enough partitions are left alone (no shuffle).
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit with the encoded training rows spread over the cluster and persisted for the fit's passes."""
     cached = spread(train).persist()

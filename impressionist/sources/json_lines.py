@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from impressionist.operators.partitioning import spread
 from impressionist.sources.tables import RAW_SCHEMA
 
 # Characters JSON allows around a value.
@@ -138,7 +139,7 @@ def ingest(raw_lines: DataFrame, impressions_path: str, quarantine_path: str) ->
 
     Returns DataFrames reading the two written tables.
     """
-    parsed = parse_lines(raw_lines, "line", keep=LINE_KEYS).persist()
+    parsed = parse_lines(spread(raw_lines), "line", keep=LINE_KEYS).persist()
     try:
         good_rows(parsed, LINE_KEYS).write.mode("overwrite").parquet(impressions_path)
         bad_lines(parsed, LINE_KEYS).write.mode("overwrite").parquet(quarantine_path)
@@ -211,7 +212,7 @@ def landing_file_health(raw_lines: DataFrame) -> DataFrame:
     lines minus the first copies it holds. That needs only aggregates keyed by a digest of
     the text and a join of per-file counts, never a join of the lines themselves.
     """
-    parsed = parse_lines(raw_lines, "line", keep=LINE_KEYS)
+    parsed = parse_lines(spread(raw_lines), "line", keep=LINE_KEYS)
     per_file = parsed.groupBy("file_name").agg(
         F.count("*").alias("lines"),
         F.count_if(F.col("_reason").isNotNull()).alias("bad_lines"),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from impressionist.functions import encoders as enc
 from impressionist.operators.features import Codes, model_inputs
+from impressionist.operators.partitioning import spread
 from impressionist.operators.profiles import is_click, timestamp_status
 from impressionist.plans import models
 from impressionist.sources import json_lines, tables, upsert
@@ -104,7 +105,7 @@ def ingest_lines(
     keys = json_lines.LINE_KEYS
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = json_lines.parse_lines(batch, "line", keep=keys).persist()
+        parsed = json_lines.parse_lines(spread(batch), "line", keep=keys).persist()
         try:
             good = json_lines.good_rows(parsed, keys).withColumn("batch_id", F.lit(batch_id))
             bad = json_lines.bad_lines(parsed, keys).withColumn("batch_id", F.lit(batch_id))
