@@ -100,3 +100,30 @@ def test_logistic_model_keeps_unseen_codes(spark, scratch):
         [(7, 0.5, 4, 0, 1, 1)], "appOrSite int, bidFloor double, timestamp int, size int, os int, media int")
     row = trained.model.transform(inputs).select("probability").first()
     assert math.isclose(sum(row[0].toArray()), 1.0)
+
+
+def test_report_keeps_extra_columns_and_drops_label(spark):
+    d = data_dir(SMALL)
+    model = jobs.saved_forest(spark, d)
+    codes = jobs.codes(spark, d)
+    requests = spark.read.parquet(f"{d}/bid_requests.parquet")
+    with_id = requests.withColumn("id", F.col("request_id") % 7).withColumn("label", F.lit(True))
+    report = forest.prediction_report(with_id, codes, model)
+    assert "id" in report.columns and report.columns.count("label") == 1
+    plain = {r["request_id"]: r["label"] for r in forest.prediction_report(requests, codes, model).collect()}
+    got = report.collect()
+    assert all(r["id"] == r["request_id"] % 7 for r in got)
+    assert {r["request_id"]: r["label"] for r in got} == plain
+
+
+def test_accuracy_matches_mllib_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from impressionist.operators import evaluation
+
+    scored = jobs.trained_forest(spark, data_dir(SMALL)).test_scored
+    ours = evaluation.metrics_from_counts(evaluation.confusion_counts(scored), percent=False).first()["accuracy"]
+    mllib = MulticlassClassificationEvaluator(
+        labelCol="label_code", predictionCol="prediction", metricName="accuracy"
+    ).evaluate(scored)
+    assert abs(ours - mllib) < 1e-12
