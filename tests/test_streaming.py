@@ -119,3 +119,18 @@ def test_stream_source_handles_files_and_folders(spark, scratch):
     assert folder == data_dir("odd") and options == {"pathGlobFilter": "impression_log.parquet"}
     spark.read.parquet(single).repartition(3).write.parquet(f"{scratch}/t.parquet")
     assert pipelines.stream_source(spark, f"{scratch}/t.parquet") == (f"{scratch}/t.parquet", {})
+
+
+def test_score_stream_ignores_arrival_order(spark, scratch):
+    d = data_dir("sf0.001")
+    requests = spark.read.parquet(f"{d}/bid_requests.parquet")
+    model = jobs.saved_forest(spark, d)
+    codes = jobs.codes(spark, d)
+    staged = _land(requests, f"{scratch}/staged", ["request_id"], 4)[::-1]
+    landing, ckpt, out = f"{scratch}/landing", f"{scratch}/ckpt", f"{scratch}/scores"
+    for start, stop in [(0, 2), (2, 4)]:
+        _move_in(staged, landing, start, stop)
+        pipelines.score_requests(spark, landing, model, codes, out, ckpt, max_files_per_trigger=1)
+    got = {r["request_id"]: (r["label"], r["click_probability"]) for r in spark.read.parquet(out).collect()}
+    batch = forest.score_requests(requests, codes, model).collect()
+    assert got == {r["request_id"]: (r["prediction"] == 0.0, r["click_probability"]) for r in batch}
