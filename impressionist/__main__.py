@@ -27,7 +27,8 @@ def main(argv: list[str] | None = None) -> None:
         print("model saved to", jobs.forest_model_path(spark, args.data_dir))
     else:
         report = jobs.predict_click_report(spark, args.data_dir)
-        print(report.count(), "rows written to", jobs.path_for(spark, args.data_dir, "reports", "predictions"))
+        where = jobs.path_for(spark, args.data_dir, "reports", "predictions")
+        print(report.count(), "rows written to", where)
 
 
 if __name__ == "__main__":

@@ -38,6 +38,10 @@ def confusion_counts(df: DataFrame, actual: str = "label_code", predicted: str =
     )
 
 
+# The four (actual, predicted) class pairs and their count columns.
+CELLS = [(0.0, 0.0, "n00"), (0.0, 1.0, "n01"), (1.0, 0.0, "n10"), (1.0, 1.0, "n11")]
+
+
 def confusion_matrix(
     df: DataFrame,
     actual: str = "label_code",
@@ -53,7 +57,7 @@ def confusion_matrix(
                     F.struct(
                         F.lit(a).alias(actual_name), F.lit(p).alias("prediction"), F.col(n).alias("n")
                     )
-                    for a, p, n in [(0.0, 0.0, "n00"), (0.0, 1.0, "n01"), (1.0, 0.0, "n10"), (1.0, 1.0, "n11")]
+                    for a, p, n in CELLS
                 ]
             )
         )

@@ -26,7 +26,7 @@ BLANK_CHARS = " \t\r\n"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; otherwise leave it to a shuffle join."""
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -231,7 +231,9 @@ def daily_traffic(df: DataFrame, span: tuple[int, int] = config.DEFAULT_SPAN) ->
     )
 
 
-def _feature_pairs(df: DataFrame, features: Sequence[str], codes: Codes, extra: Sequence[Column] = ()) -> DataFrame:
+def _feature_pairs(
+    df: DataFrame, features: Sequence[str], codes: Codes, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Unpivot encoded features into (feature, code) pairs, one per feature per row."""
     cols = []
     for name in features:
@@ -245,7 +247,9 @@ def _feature_pairs(df: DataFrame, features: Sequence[str], codes: Codes, extra:
             "*",
             *[F.array_contains("_tok", F.lit(f[3:])).cast("int").alias(f) for f in flags],
         ).drop("_tok")
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("int").alias("code")) for f in features])
+    pairs = F.array(
+        *[F.struct(F.lit(f).alias("feature"), F.col(f).cast("int").alias("code")) for f in features]
+    )
     keep = [c for c in base.columns if c not in features]
     return base.select(*keep, F.inline(pairs))
 
@@ -259,7 +263,9 @@ def click_rate_by_feature_code(df: DataFrame, codes: Codes) -> DataFrame:
     ).withColumn("click_rate", F.col("clicks") / F.col("rows"))
 
 
-def code_shares(df: DataFrame, codes: Codes, features: Sequence[str] = tuple(config.CODED_FEATURES)) -> DataFrame:
+def code_shares(
+    df: DataFrame, codes: Codes, features: Sequence[str] = tuple(config.CODED_FEATURES)
+) -> DataFrame:
     """(feature, code, rows) for the encoded categories of a table."""
     return _feature_pairs(df, features, codes).groupBy("feature", "code").agg(F.count("*").alias("rows"))
 
@@ -310,7 +316,9 @@ def bid_floor_quantiles(
     """
     probs = [float(p) for p in probabilities]
     est = df.agg(
-        F.percentile_approx(enc.usable_double("bidfloor"), F.array(*[F.lit(p) for p in probs]), accuracy).alias("v")
+        F.percentile_approx(
+            enc.usable_double("bidfloor"), F.array(*[F.lit(p) for p in probs]), accuracy
+        ).alias("v")
     )
     return est.select(
         F.inline(
@@ -337,7 +345,9 @@ def distinct_users_per_publisher(
     )
     # One row per publisher, used three times below: written once so the full pass runs once.
     est = storage.cut_lineage(est)
-    small = broadcast_if_small(est.where(F.col("sketch") < exact_below).select(F.col("publisher").alias("_p")))
+    small = broadcast_if_small(
+        est.where(F.col("sketch") < exact_below).select(F.col("publisher").alias("_p"))
+    )
     exact = (
         df.join(small, df["publisher"].eqNullSafe(small["_p"]), "left_semi")
         .where(F.col("user").isNotNull())
@@ -346,7 +356,8 @@ def distinct_users_per_publisher(
         .groupBy("publisher")
         .agg(F.count("*").alias("exact"))
     )
-    joined = est.join(exact.withColumnRenamed("publisher", "_q"), est["publisher"].eqNullSafe(F.col("_q")), "left")
+    exact = exact.withColumnRenamed("publisher", "_q")
+    joined = est.join(exact, est["publisher"].eqNullSafe(F.col("_q")), "left")
     return joined.select(
         "publisher",
         "rows",

@@ -74,10 +74,10 @@ def class_balance(df: DataFrame, label_col: str = "label_code") -> DataFrame:
         F.count_if(F.col(label_col) == config.NO_CLICK).alias("c1"),
         F.count("*").alias("n"),
     )
-    pairs = F.array(
-        F.struct(F.lit(config.CLICK).alias("label_code"), F.col("c0").alias("rows"), F.col("n").alias("n")),
-        F.struct(F.lit(config.NO_CLICK).alias("label_code"), F.col("c1").alias("rows"), F.col("n").alias("n")),
-    )
+    def pair(code: float, rows: str) -> Column:
+        return F.struct(F.lit(code).alias("label_code"), F.col(rows).alias("rows"), F.col("n").alias("n"))
+
+    pairs = F.array(pair(config.CLICK, "c0"), pair(config.NO_CLICK, "c1"))
     return counts.select(F.inline(pairs)).select(
         "label_code", "rows", F.try_divide(F.col("rows").cast("double"), F.col("n")).alias("share")
     )

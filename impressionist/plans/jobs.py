@@ -228,7 +228,9 @@ def holdout_split(spark: SparkSession, data_dir: str, fraction: float = config.F
     return log.select("impid", sampling.split_side("impid", fraction, config.SEED).alias("side"))
 
 
-def undersample_classes(spark: SparkSession, data_dir: str, keep_class: float | str = config.NO_CLICK) -> DataFrame:
+def undersample_classes(
+    spark: SparkSession, data_dir: str, keep_class: float | str = config.NO_CLICK
+) -> DataFrame:
     """One class kept whole and the other capped at its size, repeatably."""
     return sampling.undersample(_labelled(spark, data_dir), "label_code", keep_class=keep_class)
 
@@ -261,7 +263,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, click recall and click precision in percent for the stand-in rule."""
     counts = evaluation.confusion_counts(_stand_in(spark, data_dir), "label_code", "prediction")
-    return evaluation.metrics_from_counts(counts).select("rows", "accuracy", "click_recall", "click_precision")
+    metrics = evaluation.metrics_from_counts(counts)
+    return metrics.select("rows", "accuracy", "click_recall", "click_precision")
 
 
 def indexed_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,13 +321,15 @@ def train_click_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every bid request with the saved forest and write the CSV report."""
-    report = forest.prediction_report(_requests(spark, data_dir), codes(spark, data_dir), saved_forest(spark, data_dir))
+    model = saved_forest(spark, data_dir)
+    report = forest.prediction_report(_requests(spark, data_dir), codes(spark, data_dir), model)
     return forest.write_csv_report(report, path_for(spark, data_dir, "reports", "predictions"))
 
 
 def thresholded_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bid request scores under per-class thresholds 0.965 (click) and 0.035."""
-    return forest.thresholded_scores(_requests(spark, data_dir), codes(spark, data_dir), saved_forest(spark, data_dir))
+    model = saved_forest(spark, data_dir)
+    return forest.thresholded_scores(_requests(spark, data_dir), codes(spark, data_dir), model)
 
 
 def click_probability_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,5 +528,6 @@ def landing_file_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thresholded_scores_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """request_id, label and click_probability of every bid request under the saved forest."""
-    scored = forest.score_requests(_requests(spark, data_dir), codes(spark, data_dir), saved_forest(spark, data_dir))
+    model = saved_forest(spark, data_dir)
+    scored = forest.score_requests(_requests(spark, data_dir), codes(spark, data_dir), model)
     return scored.select("request_id", models.report_label("prediction").alias("label"), "click_probability")
