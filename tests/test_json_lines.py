@@ -179,3 +179,16 @@ def test_select_training_columns(spark):
     out = features.select_training_columns(log)
     assert out.columns == features.TRAINING_COLUMNS
     assert out.count() == log.count()
+
+
+def test_inferred_read_merges_keys_differing_by_case(spark, scratch):
+    # Lines made up for this test: the same field under two spellings, and one broken line.
+    lines = ['{"impid": "a", "bidfloor": 0.5}', '{"impid": "b", "bidFloor": 0.25}', '{"impid": "c"', '']
+    with open(f"{scratch}/log.json", "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    out = json_lines.read_inferred(spark, f"{scratch}/log.json")
+    floors = [c for c in out.columns if c.lower() == "bidfloor"]
+    assert len(floors) == 1
+    got = {r["impid"]: r[floors[0]] for r in out.where(F.col("impid").isNotNull()).collect()}
+    assert got == {"a": 0.5, "b": 0.25}
+    assert out.where(F.col("_corrupt_record").isNotNull()).count() == 1
