@@ -136,3 +136,17 @@ def test_daypart_in_another_zone_ignores_the_session_zone(spark):
         assert got["UTC"] == got["Asia/Tokyo"] == [20, 1]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_category_indexer_strict_and_keep_modes(spark):
+    from impressionist.operators import features
+
+    train = spark.createDataFrame([(1,), (1,), (2,), (10,)], "appOrSite int")
+    strict = features.category_indexer(["appOrSite"], handle_invalid="error").fit(train)
+    ranks = {r["appOrSite"]: r["appOrSiteIndex"] for r in strict.transform(train).collect()}
+    assert ranks == {1: 0.0, 10: 1.0, 2: 2.0}
+    unseen = spark.createDataFrame([(7,), (None,)], "appOrSite int")
+    with pytest.raises(Exception):
+        strict.transform(unseen).collect()
+    kept = features.category_indexer(["appOrSite"], handle_invalid="keep").fit(train)
+    assert {r["appOrSiteIndex"] for r in kept.transform(unseen).collect()} == {3.0}
