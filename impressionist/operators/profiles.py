@@ -305,6 +305,61 @@ def feature_drift(
     return both.groupBy("feature").agg(F.sum(term).alias("psi"), F.count("*").alias("codes"))
 
 
+def daily_feature_drift(
+    training: DataFrame,
+    scoring: DataFrame,
+    codes: Codes,
+    features: Sequence[str] = tuple(config.CODED_FEATURES),
+    floor: float = 0.0001,
+    span: tuple[int, int] = config.DEFAULT_SPAN,
+) -> DataFrame:
+    """Population stability index per feature for each UTC day of in-span scoring traffic.
+
+    Training shares are taken over the whole training table, scoring shares per day; as in
+    :func:`feature_drift`, codes present on either side are summed and shares of 0 become
+    ``floor``. Training codes absent on a day contribute with share ``floor``; that part is
+    the sum over all training codes taken as absent, minus the codes the day does have, so
+    the job needs only equi-joins of small aggregates (no pairing of days with codes).
+    """
+    t = code_shares(training, codes, features).withColumnRenamed("rows", "t_rows")
+    t = t.select("*", F.sum("t_rows").over(Window.partitionBy("feature")).alias("t_total"))
+    t = t.select("feature", "code", (F.col("t_rows") / F.col("t_total")).alias("t"))
+    in_span = scoring.where(timestamp_status("timestamp", span) == "in_span")
+    pairs = _feature_pairs(in_span, features, codes, [utc_date("timestamp").alias("day")])
+    s = pairs.groupBy("day", "feature", "code").agg(F.count("*").alias("s_rows"))
+    s = s.select("*", F.sum("s_rows").over(Window.partitionBy("day", "feature")).alias("s_total"))
+    s = s.select("day", "feature", "code", (F.col("s_rows") / F.col("s_total")).alias("s"))
+
+    def term(sv, tv):
+        return (sv - tv) * F.ln(sv / tv)
+
+    fl = F.lit(floor)
+    # Codes the day has, against the training share (floor when training never saw them).
+    present = s.join(t, ["feature", "code"], "left").select(
+        "day",
+        "feature",
+        term(F.col("s"), F.coalesce(F.col("t"), fl)).alias("a"),
+        F.when(F.col("t").isNotNull(), term(fl, F.col("t"))).otherwise(F.lit(0.0)).alias("c"),
+        F.col("t").isNotNull().cast("int").alias("shared"),
+    )
+    per_day = present.groupBy("day", "feature").agg(
+        F.sum("a").alias("a"), F.sum("c").alias("c"),
+        F.count("*").alias("day_codes"), F.sum("shared").alias("shared"),
+    )
+    # Every training code taken as absent on a day.
+    absent = t.groupBy("feature").agg(
+        F.sum(term(fl, F.col("t"))).alias("b"), F.count("*").alias("train_codes")
+    )
+    return per_day.join(absent, "feature", "left").select(
+        "day",
+        "feature",
+        (F.col("a") + F.coalesce(F.col("b"), F.lit(0.0)) - F.col("c")).alias("psi"),
+        (F.col("day_codes") + F.coalesce(F.col("train_codes"), F.lit(0)) - F.col("shared"))
+        .cast("bigint")
+        .alias("codes"),
+    )
+
+
 def bid_floor_quantiles(
     df: DataFrame,
     probabilities: Sequence[float] = (0.01, 0.25, 0.5, 0.75, 0.99),

@@ -475,6 +475,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.feature_drift(_log(spark, data_dir), _requests(spark, data_dir), codes(spark, data_dir))
 
 
+def daily_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index per encoded feature for each UTC day of scoring traffic."""
+    return profiles.daily_feature_drift(_log(spark, data_dir), _requests(spark, data_dir), codes(spark, data_dir))
+
+
 def bid_floor_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate bid-floor quantiles (rank error well under 1%)."""
     return profiles.bid_floor_quantiles(_log(spark, data_dir))

@@ -16,7 +16,8 @@ PLAN_JOBS = [
     "class_balance", "confusion_matrix", "classification_metrics", "attach_predictions",
     "click_rate_by_publisher", "top_publishers", "raw_column_profile", "interest_tag_audit",
     "click_rate_by_interest_tag", "timestamp_audit", "daily_traffic", "click_rate_by_feature_code",
-    "feature_drift", "bid_floor_quantiles_approx", "distinct_users_per_publisher_approx",
+    "feature_drift", "daily_feature_drift", "bid_floor_quantiles_approx",
+    "distinct_users_per_publisher_approx",
     "conflicting_impids", "landing_file_health", "holdout_split",
 ]
 

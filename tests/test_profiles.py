@@ -65,3 +65,37 @@ def test_deciles_job_sums_to_the_holdout(spark):
     trained = jobs.trained_forest(spark, d)
     out = jobs.click_probability_deciles(spark, d).collect()
     assert sum(r["rows"] for r in out) == trained.test_rows
+
+
+def test_daily_feature_drift_matches_counting(spark):
+    import math
+    from collections import Counter
+
+    from impressionist import config
+    from impressionist.operators.profiles import _feature_pairs, timestamp_status, utc_date
+
+    d = data_dir("sf0.01")
+    log = spark.read.parquet(f"{d}/impression_log.parquet")
+    req = spark.read.parquet(f"{d}/bid_requests.parquet")
+    codes = jobs.codes(spark, d)
+    feats = list(config.CODED_FEATURES)
+    t_rows = [(r["feature"], r["code"]) for r in _feature_pairs(log, feats, codes).collect()]
+    in_span = req.where(timestamp_status("timestamp") == "in_span")
+    s_rows = [(r["day"], r["feature"], r["code"])
+              for r in _feature_pairs(in_span, feats, codes, [utc_date("timestamp").alias("day")]).collect()]
+    t_count, s_count = Counter(t_rows), Counter(s_rows)
+    t_tot, s_tot = Counter(f for f, _ in t_rows), Counter((dd, f) for dd, f, _ in s_rows)
+    expected = {}
+    for dd, f in s_tot:
+        t_codes = {c for (ff, c) in t_count if ff == f}
+        s_codes = {c for (d2, ff, c) in s_count if d2 == dd and ff == f}
+        total = 0.0
+        for c in t_codes | s_codes:
+            t = t_count[(f, c)] / t_tot[f] or 0.0001
+            s = s_count[(dd, f, c)] / s_tot[(dd, f)] or 0.0001
+            total += (s - t) * math.log(s / t)
+        expected[(dd, f)] = (total, len(t_codes | s_codes))
+    got = {(r["day"], r["feature"]): (r["psi"], r["codes"]) for r in jobs.daily_feature_drift(spark, d).collect()}
+    assert set(got) == set(expected)
+    for k, (psi, n) in expected.items():
+        assert abs(got[k][0] - psi) < 1e-9 and got[k][1] == n
