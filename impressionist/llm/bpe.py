@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from impressionist.llm.texts import WordCache, per_document, sha256_hex
+from impressionist.llm.texts import WordCache, built_once, per_document, sha256_hex
 
 SPACE = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -55,6 +55,10 @@ class Codec:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.ids = {p: i for i, (p, _, normal) in enumerate(pieces) if normal}
         self.alphabet = set("".join(self.ids))
+        self.space = self.ids[SPACE]
+        self.names = [str(i) for i in range(len(pieces))]
+        self.sizes = [len(p) for p in self.pieces]
+        self.reach = max(self.sizes)
         # Merges happen in order of falling score, so the place in that order serves as time.
         ordered = sorted(self.ids.values(), key=lambda i: (-pieces[i][1], i))
         self.time = {i: t for t, i in enumerate(ordered)}
@@ -63,20 +67,51 @@ class Codec:
         self.spaces = sorted(
             ((len(p), i) for p, i in self.ids.items() if set(p) == {SPACE}), reverse=True
         )
-        for i in ordered:
-            piece = self.pieces[i]
+        usable = []
+        for piece, i in self.ids.items():
             if len(piece) > 1 and set(piece) != {SPACE}:
                 halves = self._last_merge(piece)
                 if halves is None:
                     continue  # merging its characters never gives this piece
                 self.halves[i] = halves
-            self.matcher.add_word(piece, (len(piece), i))
+            if len(piece) == 1 or i in self.halves:
+                usable.append(piece)
+                self.matcher.add_word(piece, i)
         self.matcher.make_automaton()
+        # For each beginning of a piece the longest piece within it, and for each piece the next
+        # shorter one.
+        self.longest, self.shorter = {}, {}
+        for piece in sorted(usable, key=len):
+            best = None
+            for k in range(1, len(piece)):
+                best = self.longest.setdefault(piece[:k], best)
+            self.shorter[self.ids[piece]] = best
+            self.longest[piece] = self.ids[piece]
+        for start in sorted(self.longest, key=len):
+            if self.longest[start] is None or start not in self.ids:
+                self.longest[start] = self.longest.get(start[:-1]) if len(start) > 1 else None
+            elif self.ids[start] not in self.shorter:
+                self.longest[start] = self.longest.get(start[:-1])
+        self.surfaces = [
+            None if i in self.byte_of else p.replace(SPACE, " ") for i, p in enumerate(self.pieces)
+        ]
         self.agrees = {}
-        gaps = "".join(c for c in "\n\t\r" if c not in self.alphabet)
-        self.split = re.compile(f"[{gaps}]|{SPACE}*[^{SPACE}{gaps}]+|{SPACE}+" if gaps else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        runs = "".join(f"[{re.escape(c)}]+|" for c in self._joined_characters())
+        self.split = re.compile(f"{SPACE}*(?:{runs}[^{SPACE}])|{SPACE}+", re.DOTALL).findall
+        self.runs = WordCache(self._run)
         self.words = WordCache(self._word)
 
+    def _joined_characters(self) -> list[str]:
+        """Sets of characters that occur side by side in pieces; no piece spans two sets."""
+        sets = {}
+        for piece in self.ids:
+            text = set(piece.lstrip(SPACE))
+            if len(text) > 1:
+                for c in set(text):
+                    text |= sets.get(c, set())
+                sets.update(dict.fromkeys(text, text))
+        return ["".join(sorted(x)) for x in {id(x): x for x in sets.values()}.values()]
+
     def _last_merge(self, piece: str) -> tuple[int, int] | None:
         parts = list(piece)
         while len(parts) > 2:
@@ -129,59 +164,62 @@ class Codec:
         whole = self.ids.get(text)
         if whole is not None and (len(text) == 1 or whole in self.halves):
             return [whole]
-        ways = [[] for _ in text]
-        for end, (size, piece) in self.matcher.iter(text):
-            ways[end + 1 - size].append((size, piece))
-        failed, out, at, sizes = 0, [], 0, []
-        choices = [len(ways[0])]  # of the longer pieces at each position, how many are left to try
-        end = len(text)
-        while at < end:
-            k = choices[-1] - 1
-            while k >= 0:
-                size, piece = ways[at][k]
-                if not failed >> (at + size) & 1 and (not out or self.compatible(out[-1], piece)):
+        failed, out, at, end = 0, [], 0, len(text)
+        prefix, longest, shorter, sizes = self.matcher.longest_prefix, self.longest, self.shorter, self.sizes
+        piece = longest[text[: prefix(text)]]
+        while True:
+            while piece is not None:
+                after = at + sizes[piece]
+                if not failed >> after & 1 and (not out or self.compatible(out[-1], piece)):
                     break
-                k -= 1
-            if k >= 0:
-                choices[-1] = k
-                out.append(piece)
-                sizes.append(size)
-                at += size
-                choices.append(len(ways[at]) if at < end else 0)
-            else:
+                piece = shorter[piece]
+            if piece is None:  # no way on from here: shorten the piece before
                 failed |= 1 << at
-                choices.pop()
-                at -= sizes.pop()
-                out.pop()
-        return out
+                piece = out.pop()
+                at -= sizes[piece]
+                piece = shorter[piece]
+                continue
+            out.append(piece)
+            at = after
+            if at == end:
+                return out
+            rest = text[at : at + self.reach]
+            piece = longest[rest[: prefix(rest)]]
 
     def encode_word(self, word: str) -> list[int]:
-        """Encode a run of spaces with the text after it, up to the next space."""
+        """Encode one run of characters that pieces may join, with the spaces before it."""
         text = word.lstrip(SPACE)
-        spaces, out = len(word) - len(text), []
-        if text and spaces and text[0] in self.alphabet:
-            text, spaces = SPACE + text, spaces - 1
-        ids = []
-        for part in re.split(f"([^{re.escape(''.join(sorted(self.alphabet)))}])", text) if not self.alphabet.issuperset(text) else [text]:
-            if not part:
-                continue
-            if part[0] in self.alphabet:
-                ids += self._known(part)
-            else:
-                ids += [self.bytes[b] for b in part.encode("utf-8")]
-        if spaces and ids and ids[0] == self.ids.get(SPACE):
-            ids, spaces = ids[1:], spaces + 1  # a space that joined no letter joins the other spaces
+        spaces = len(word) - len(text)
+        if text and text[0] not in self.alphabet:
+            ids = [self.bytes[b] for b in text.encode("utf-8")]
+        elif text:
+            ids = self._known(SPACE + text if spaces else text)
+            spaces -= bool(spaces)
+            if spaces and ids[0] == self.space:
+                ids, spaces = ids[1:], spaces + 1  # it joined no letter, so it joins other spaces
+        else:
+            ids = []
+        if not spaces:
+            return ids
+        runs = []
         for size, piece in self.spaces:
-            out += [piece] * (spaces // size)
+            runs += [piece] * (spaces // size)
             spaces %= size
-        return out + ids
+        return runs + ids
 
-    def _word(self, word: str) -> tuple[int, str, str]:
+    def _run(self, word: str) -> tuple[str, str]:
         ids = self.encode_word(word)
-        return len(ids), ",".join(map(str, ids)), self._surface(ids)
+        return ",".join([self.names[i] for i in ids]), self._surface(ids)
+
+    def _word(self, word: str) -> tuple[str, str]:
+        ids, surfaces = zip(*[self.runs[run] for run in self.split(SPACE + word)])
+        return ",".join(ids), "".join(surfaces)
 
     def _surface(self, ids: list[int]) -> str:
         """The text of the pieces, with the space that encoding put in front."""
+        parts = [self.surfaces[i] for i in ids]
+        if None not in parts:
+            return "".join(parts)
         out, raw = [], bytearray()
         for i in ids:
             if i in self.byte_of:
@@ -190,7 +228,7 @@ class Codec:
             if raw:
                 out.append(raw.decode("utf-8", "replace"))
                 raw.clear()
-            out.append(self.pieces[i].replace(SPACE, " "))
+            out.append(self.surfaces[i])
         return "".join(out) + raw.decode("utf-8", "replace")
 
     def _split(self, text: str) -> list[str]:
@@ -204,9 +242,16 @@ class Codec:
 
     def digest(self, text: str) -> tuple[int, str, str]:
         """Number of ids, the ids as comma-joined text, and the text decoded from them."""
-        found = [self.words[w] for w in self._split(text)]
-        decoded = "".join([w[2] for w in found]).removeprefix(" ")
-        return sum([w[0] for w in found]), ",".join([w[1] for w in found]), decoded
+        if not text:
+            return 0, "", ""
+        words = text.split(" ")
+        if "" in words or SPACE in text:  # runs of spaces may join
+            found = [self.runs[run] for run in self._split(text)]
+        else:
+            found = [self.words[word] for word in words]
+        ids, surfaces = zip(*found)
+        ids = ",".join(ids)
+        return ids.count(",") + 1, ids, "".join(surfaces).removeprefix(" ")
 
 
 def encode_documents(
@@ -238,10 +283,10 @@ def token_digests(
 
 def _with_codec(docs, model_file, columns, function, id_col, text_col) -> DataFrame:
     with open(model_file, "rb") as file:
-        pieces = docs.sparkSession.sparkContext.broadcast(read_pieces(file.read()))
+        state = docs.sparkSession.sparkContext.broadcast({"from": read_pieces(file.read())})
 
     def make_worker():
-        codec = Codec(pieces.value)
+        codec = built_once(state, Codec)
         return lambda text: function(codec, text)
 
     return per_document(docs, columns, make_worker, id_col, text_col)

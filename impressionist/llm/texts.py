@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,17 @@ class WordCache(dict):
         return value
 
 
+def built_once(state: Broadcast, build: Callable):
+    """``build`` applied to the broadcast ``{"from": data}``, once per Python worker process.
+
+    Tasks that follow in the same process use the same object, with its caches.
+    """
+    held = state.value
+    if "built" not in held:
+        held["built"] = build(held["from"])
+    return held["built"]
+
+
 def sha256_hex(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
@@ -82,7 +94,7 @@ def _mapped(docs, columns, make_worker, id_col, text_col, as_bytes, many) -> Dat
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        arrow = to_arrow_schema(schema, timezone="UTC")
+        arrow = to_arrow_schema(schema)
         work = make_worker()
         for batch in batches:
             ids, found = batch.column(0), []
