@@ -9,11 +9,12 @@ Pieces hold spaces only in front, so words are encoded one by one and remembered
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from impressionist.llm.texts import WordCache, built_once, per_document, sha256_hex
+from impressionist.llm.texts import WordCache, built_once, per_document, sha256_hex, with_columns
 
 SPACE = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -98,6 +99,7 @@ class Codec:
         self.agrees = {}
         runs = "".join(f"[{re.escape(c)}]+|" for c in self._joined_characters())
         self.split = re.compile(f"{SPACE}*(?:{runs}[^{SPACE}])|{SPACE}+", re.DOTALL).findall
+        self.lists = WordCache(self.encode_word)
         self.runs = WordCache(self._run)
         self.words = WordCache(self._word)
 
@@ -235,7 +237,7 @@ class Codec:
         return self.split(SPACE + text.replace(" ", SPACE)) if text else []
 
     def encode(self, text: str) -> list[int]:
-        return [i for word in self._split(text) for i in self.encode_word(word)]
+        return [i for word in self._split(text) for i in self.lists[word]]
 
     def decode(self, ids: list[int]) -> str:
         return self._surface(ids).removeprefix(" ")
@@ -254,39 +256,46 @@ class Codec:
         return ids.count(",") + 1, ids, "".join(surfaces).removeprefix(" ")
 
 
-def encode_documents(
-    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """doc_id, token_ids and decoded text of every document; null texts count as empty."""
-    return _with_codec(
-        docs,
-        model_file,
-        [("token_ids", T.ArrayType(T.IntegerType())), ("decoded", T.StringType())],
-        lambda codec, text: (ids := codec.encode(text), codec.decode(ids)),
-        id_col,
-        text_col,
-    )
+def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with token_ids, their number n_tokens and decoded, the text decoded from them.
+
+    Null texts count as empty. Columns that already have these names are replaced.
+    """
+    make_codec = _codec_maker(docs, model_file)
+
+    def make_worker():
+        codec = make_codec()
+
+        def encode(text: str):
+            ids = codec.encode(text)
+            return ids, len(ids), codec.decode(ids)
+
+        return encode
+
+    columns = [("token_ids", T.ArrayType(T.IntegerType())), ("n_tokens", T.LongType()), ("decoded", T.StringType())]
+    return with_columns(docs, columns, make_worker, text_col)
 
 
 def token_digests(
     docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """doc_id, n_tokens and SHA-256 digests of the comma-joined ids and of the decoded text."""
+    make_codec = _codec_maker(docs, model_file)
 
-    def digest(codec: Codec, text: str):
-        n, ids, decoded = codec.digest(text)
-        return n, sha256_hex(ids.encode()), sha256_hex(decoded.encode("utf-8"))
+    def make_worker():
+        codec = make_codec()
+
+        def digest(text: str):
+            n, ids, decoded = codec.digest(text)
+            return n, sha256_hex(ids.encode()), sha256_hex(decoded.encode("utf-8"))
+
+        return digest
 
     columns = [("n_tokens", T.LongType()), ("ids_sha256", T.StringType()), ("decoded_sha256", T.StringType())]
-    return _with_codec(docs, model_file, columns, digest, id_col, text_col)
+    return per_document(docs, columns, make_worker, id_col, text_col)
 
 
-def _with_codec(docs, model_file, columns, function, id_col, text_col) -> DataFrame:
+def _codec_maker(docs: DataFrame, model_file: str) -> Callable[[], Codec]:
     with open(model_file, "rb") as file:
         state = docs.sparkSession.sparkContext.broadcast({"from": read_pieces(file.read())})
-
-    def make_worker():
-        codec = built_once(state, Codec)
-        return lambda text: function(codec, text)
-
-    return per_document(docs, columns, make_worker, id_col, text_col)
+    return lambda: built_once(state, Codec)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressionist.llm.texts import WordCache, built_once, held_out, per_document
+from impressionist.llm.texts import WordCache, built_once, held_out, per_document, where_text
 
 UNDETERMINED = "und"
 # Bits for each language's phrase count when the counts of all languages are summed as one integer.
@@ -132,7 +132,7 @@ class Identifier:
         """The language and a score from 0 to 1: how much fewer phrases it needs than the next."""
         total = sum(map(self.words.__getitem__, text.split()))
         mask = (1 << FIELD) - 1
-        if not total & mask or not self.languages:
+        if not total & mask:
             return UNDETERMINED, 0.0
         phrases = [total >> (FIELD * k) & mask for k in range(1, len(self.languages) + 1)]
         best = min(range(len(phrases)), key=phrases.__getitem__)
@@ -167,3 +167,17 @@ def identify_with_own_labels(
     vocabulary = learn(docs.where(~held_out(docs[id_col])), id_col, text_col, lang_col)
     found = identify_languages(docs, vocabulary, id_col, text_col)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def drop_undetermined(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """``docs`` without the texts in which no language can be told, learned from its own labels."""
+    vocabulary = learn(docs, id_col, text_col, lang_col)
+    state = docs.sparkSession.sparkContext.broadcast({"from": vocabulary})
+
+    def make_predicate():
+        identify = built_once(state, Identifier).identify
+        return lambda text: identify(text)[0] != UNDETERMINED
+
+    return where_text(docs, make_predicate, text_col)

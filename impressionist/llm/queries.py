@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from impressionist.llm import bpe, exact, language, secrets, simhash, toxicity
+from impressionist.llm import bpe, decontaminate, exact, language, secrets, simhash, tokens, toxicity, urls
 from impressionist.sources.tables import read_table
 
 
@@ -47,3 +47,32 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_with_labels(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     )
+
+
+# Rules for the pages table: a host with its subdomains and the start of the path.
+PAGE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be used, by rules and by its path template."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, also with other numbers or names."""
+    return decontaminate.contaminated(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens under a unigram model of the 32k vocabulary."""
+    return tokens.count_tokens(
+        read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    )

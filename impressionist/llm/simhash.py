@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impressionist.llm.components import connected_components
-from impressionist.llm.texts import per_document
+from impressionist.llm.texts import drop_documents, per_document
 from impressionist.sources.storage import cut_lineage
 
 SEGMENTS = ((0, 21), (21, 42), (42, 64))
@@ -128,3 +128,13 @@ def near_duplicates(
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the smallest id of every near-duplicate group.
+
+    Rows that share an id stay if that id represents any group.
+    """
+    groups = near_duplicates(docs, id_col, text_col)
+    stays = F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")
+    return drop_documents(docs, groups.groupBy("doc_id").agg(stays).where("NOT stays"), id_col)

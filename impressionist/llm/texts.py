@@ -52,9 +52,12 @@ def not_null(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+Columns = Sequence[tuple[str, T.DataType]]
+
+
 def per_document(
     docs: DataFrame,
-    columns: Sequence[tuple[str, T.DataType]],
+    columns: Columns,
     make_worker: Callable[[], Callable],
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -66,69 +69,96 @@ def per_document(
     models live as long as the task. A null text reaches the worker as the empty text. With
     ``as_bytes`` the worker gets UTF-8 bytes. Only the two named columns are read.
     """
-    return _mapped(docs, columns, make_worker, id_col, text_col, as_bytes, many=False)
+    ids = docs.select(docs[id_col].alias("doc_id"), _text(docs[text_col], as_bytes))
+    return _mapped(ids, columns, _single(make_worker))
 
 
 def rows_per_document(
     docs: DataFrame,
-    columns: Sequence[tuple[str, T.DataType]],
+    columns: Columns,
     make_worker: Callable[[], Callable],
     id_col: str = "doc_id",
     text_col: str = "text",
-    as_bytes: bool = False,
 ) -> DataFrame:
     """Like ``per_document`` for a worker that yields any number of tuples per text."""
-    return _mapped(docs, columns, make_worker, id_col, text_col, as_bytes, many=True)
+    ids = docs.select(docs[id_col].alias("doc_id"), _text(docs[text_col], False))
+    return _mapped(ids, columns, make_worker)
 
 
-def _mapped(docs, columns, make_worker, id_col, text_col, as_bytes, many) -> DataFrame:
-    text = not_null(docs[text_col].cast("string"))
-    rows = docs.select(
-        docs[id_col].alias("id"), (text.cast("binary") if as_bytes else text).alias("text")
-    )
-    schema = T.StructType(
-        [T.StructField("doc_id", docs.schema[id_col].dataType)]
-        + [T.StructField(name, kind) for name, kind in columns]
-    )
+def with_columns(
+    docs: DataFrame, columns: Columns, make_worker: Callable[[], Callable], text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with the worker's columns added; they replace columns of the same names."""
+    rest = [docs[c] for c in docs.columns if c not in {name for name, _ in columns}]
+    return _mapped(docs.select(*rest, _text(docs[text_col], False)), columns, _single(make_worker))
+
+
+def where_text(
+    docs: DataFrame, make_predicate: Callable[[], Callable], text_col: str = "text"
+) -> DataFrame:
+    """The rows whose text satisfies the predicate, found where they are, without a shuffle."""
+
+    def make_worker():
+        predicate = make_predicate()
+        return lambda text: [()] if predicate(text) else []
+
+    return _mapped(docs.select("*", _text(docs[text_col], False)), [], make_worker)
+
+
+def _text(text: Column, as_bytes: bool) -> Column:
+    text = not_null(text.cast("string"))
+    return (text.cast("binary") if as_bytes else text).alias("worker_text")
+
+
+def _single(make_worker: Callable[[], Callable]) -> Callable[[], Callable]:
+    def make():
+        work = make_worker()
+        return lambda text: (work(text),)
+
+    return make
+
+
+# Output rows gathered before a batch is passed on.
+ROWS_AT_ONCE = 10_000
+
+
+def _mapped(rows: DataFrame, columns: Columns, make_worker) -> DataFrame:
+    """Carry all columns but the last, which holds the text, and add the worker's columns."""
+    carried = rows.schema.fields[:-1]
+    schema = T.StructType(carried + [T.StructField(name, kind) for name, kind in columns])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = to_arrow_schema(schema)
         work = make_worker()
-        for batch in batches:
-            ids, found = batch.column(0), []
-            if many:
-                at = []
-                for i, value in enumerate(batch.column(1)):
-                    for row in work(value.as_py()):
-                        at.append(i)
-                        found.append(row)
-                    if len(found) >= 50_000:
-                        yield _batch(ids.take(pa.array(at, pa.int64())), found, arrow)
-                        at, found = [], []
-                ids = ids.take(pa.array(at, pa.int64()))
-            else:
-                found = [work(value.as_py()) for value in batch.column(1)]
-            yield _batch(ids, found, arrow)
-
-    return rows.mapInArrow(run, schema)
 
+        def output(batch: pa.RecordBatch, at: list[int], found: list[tuple]) -> pa.RecordBatch:
+            index = pa.array(at, pa.int64())
+            arrays = [batch.column(i).take(index).cast(arrow.field(i).type) for i in range(len(carried))]
+            values = zip(*found) if found else [()] * len(columns)
+            new = [arrow.field(i) for i in range(len(carried), len(arrow))]
+            arrays += [pa.array(v, type=f.type) for v, f in zip(values, new)]
+            return pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
-def _batch(ids: pa.Array, rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    values = zip(*rows) if rows else [()] * (len(schema) - 1)
-    arrays = [ids.cast(schema.field(0).type)]
-    arrays += [pa.array(v, type=f.type) for v, f in zip(values, list(schema)[1:])]
-    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+        for batch in batches:
+            at, found = [], []
+            for i, value in enumerate(batch.column(len(carried))):
+                for row in work(value.as_py()):
+                    at.append(i)
+                    found.append(row)
+                if len(found) >= ROWS_AT_ONCE:
+                    yield output(batch, at, found)
+                    at, found = [], []
+            yield output(batch, at, found)
 
+    return rows.mapInArrow(run, schema)
 
-def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept`` (its first column); a null id equals null.
 
-    Rows that share an id stay if that id is kept at all.
-    """
-    ids = kept.select(kept[kept.columns[0]].alias("kept_id")).distinct()
-    return docs.join(ids, docs[id_col].eqNullSafe(ids["kept_id"]), "left_semi")
+def drop_documents(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` without the ids in ``dropped`` (column doc_id); a null id equals null."""
+    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(ids, docs[id_col].eqNullSafe(ids["dropped_id"]), "left_anti")
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

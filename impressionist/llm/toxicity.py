@@ -24,11 +24,11 @@ DRIFT = 0.1
 
 
 def learn_words(
-    labelled: DataFrame, prior_words: float = 1000.0, least_z: float = 3.0, most_words: int = 20_000
+    labelled: DataFrame, least_z: float = 4.0, most_words: int = 20_000
 ) -> dict[str, float]:
     """Log-odds of the words that mark one class, from rows of doc_id, text and toxic.
 
-    A word counts once per document. Words whose log-odds lie within ``least_z`` standard errors
+    A word counts once per document. The prior weighs as much as the toxic documents. Words whose log-odds lie within ``least_z`` standard errors
     of zero are neutral and left out; at most ``most_words`` are returned, the clearest first.
     """
     words = labelled.select(
@@ -41,8 +41,8 @@ def learn_words(
     if not total[0] or not total[1]:
         return {}
     t, c = (float(x) for x in total)
-    share = (F.col("t") + F.col("c")) * (prior_words / (t + c))
-    odds = lambda n, size: F.log((n + share) / (size + prior_words - n - share))
+    share = (F.col("t") + F.col("c")) * (t / (t + c))
+    odds = lambda n, size: F.log((n + share) / (size + t - n - share))
     scored = counts.where("t + c >= 3").select(
         "word",
         (odds(F.col("t"), t) - odds(F.col("c"), c)).alias("odds"),
