@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from impressionist.llm import bpe, decontaminate, exact, language, secrets, simhash, tokens, toxicity, urls
+from impressionist.llm import bpe, decontaminate, exact, language, repeats, secrets, simhash, tokens, toxicity, urls
 from impressionist.sources.tables import read_table
 
 
@@ -15,6 +16,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur more than once."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays: the one with the largest id."""
     return exact.copy_groups(read_table(spark, data_dir, "documents"), keep="largest")

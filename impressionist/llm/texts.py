@@ -70,7 +70,7 @@ def per_document(
     ``as_bytes`` the worker gets UTF-8 bytes. Only the two named columns are read.
     """
     ids = docs.select(docs[id_col].alias("doc_id"), _text(docs[text_col], as_bytes))
-    return _mapped(ids, columns, _single(make_worker))
+    return map_rows(ids, columns, _single(make_worker))
 
 
 def rows_per_document(
@@ -82,7 +82,7 @@ def rows_per_document(
 ) -> DataFrame:
     """Like ``per_document`` for a worker that yields any number of tuples per text."""
     ids = docs.select(docs[id_col].alias("doc_id"), _text(docs[text_col], False))
-    return _mapped(ids, columns, make_worker)
+    return map_rows(ids, columns, make_worker)
 
 
 def with_columns(
@@ -90,7 +90,7 @@ def with_columns(
 ) -> DataFrame:
     """``docs`` with the worker's columns added; they replace columns of the same names."""
     rest = [docs[c] for c in docs.columns if c not in {name for name, _ in columns}]
-    return _mapped(docs.select(*rest, _text(docs[text_col], False)), columns, _single(make_worker))
+    return map_rows(docs.select(*rest, _text(docs[text_col], False)), columns, _single(make_worker))
 
 
 def where_text(
@@ -102,7 +102,7 @@ def where_text(
         predicate = make_predicate()
         return lambda text: [()] if predicate(text) else []
 
-    return _mapped(docs.select("*", _text(docs[text_col], False)), [], make_worker)
+    return map_rows(docs.select("*", _text(docs[text_col], False)), [], make_worker)
 
 
 def _text(text: Column, as_bytes: bool) -> Column:
@@ -122,8 +122,11 @@ def _single(make_worker: Callable[[], Callable]) -> Callable[[], Callable]:
 ROWS_AT_ONCE = 10_000
 
 
-def _mapped(rows: DataFrame, columns: Columns, make_worker) -> DataFrame:
-    """Carry all columns but the last, which holds the text, and add the worker's columns."""
+def map_rows(rows: DataFrame, columns: Columns, make_worker) -> DataFrame:
+    """Carry all columns but the last, which holds the text, and add the worker's columns.
+
+    The worker yields one tuple for each output row.
+    """
     carried = rows.schema.fields[:-1]
     schema = T.StructType(carried + [T.StructField(name, kind) for name, kind in columns])
 
