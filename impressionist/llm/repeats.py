@@ -24,7 +24,7 @@ from impressionist.sources.storage import cut_lineage
 GRAM = 32
 # Bytes of spans that a task sorts at once. A single file may be larger than that, up to
 # MOST_BYTES; the windows of still larger files are compared one by one, spread over all tasks.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 MOST_BYTES = 6 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 
