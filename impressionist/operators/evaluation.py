@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from impressionist.sources.storage import cut_lineage
 from impressionist import config
 from impressionist.functions import encoders as enc
 from impressionist.operators import ranking
@@ -212,3 +213,34 @@ def calibration_bands(
             (F.col("clicks") / F.col("rows")).alias("click_rate"),
         )
     )
+
+
+def live_outcomes(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Quality of scored requests (request_id, prediction, click_probability) on live traffic.
+
+    A request is clicked if any of its reports says so, else not clicked if any says that, else
+    unknown. Returns one row: requests, known, clicks, the confusion counts and metrics over the
+    known requests, and the reports that belong to no request.
+    """
+    reports = outcomes.groupBy("request_id").agg(
+        F.max(F.col("clicked")).alias("clicked"), F.count("*").alias("reports")
+    )
+    rows = scored.join(reports, "request_id", "left").withColumn(
+        "label_code", F.when(F.col("clicked"), 0.0).when(~F.col("clicked"), 1.0)
+    )
+    rows = cut_lineage(rows.select("label_code", "prediction", "click_probability", "reports"))
+    total = rows.agg(
+        F.count("*").alias("requests"), F.coalesce(F.sum("reports"), F.lit(0)).alias("matched")
+    ).first()
+    known = rows.where("label_code IS NOT NULL")
+    counts = confusion_counts(known, "label_code", "prediction")
+    measures = metrics_from_counts(counts, percent=True)
+    auc = F.lit(click_auc(known, "label_code", "click_probability")).cast("double")
+    return measures.select(
+        F.lit(total.requests).cast("bigint").alias("requests"),
+        F.expr("n00 + n01 + n10 + n11").alias("known"),
+        F.expr("n00 + n01").alias("clicks"),
+        "n00", "n01", "n10", "n11", "accuracy", "click_recall", "click_precision",
+        auc.alias("click_auc"),
+        F.lit(outcomes.count() - total.matched).cast("bigint").alias("unmatched_reports"),
+    )

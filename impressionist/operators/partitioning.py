@@ -1,15 +1,15 @@
-"""Partition counts sized to the cluster for CPU-heavy steps over small inputs."""
+"""How rows are spread over partitions before CPU-heavy steps and model fits."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over at least as many partitions as the cluster runs tasks at once.
 
-    Model fitting and line parsing spend most of their time in CPU per row, one task per
-    partition; an input read as a couple of large (or compressed) files would otherwise use a
+    Line parsing spends most of its time in CPU per row, one task per partition; an input read as a couple of large (or compressed) files would otherwise use a
     couple of cores. Inputs that already have enough partitions are left alone, so large
     inputs never pay for a shuffle.
     """
@@ -17,3 +17,31 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+# Fitted models draw random samples per partition, so the number of partitions must follow from
+# the data alone.
+ROWS_PER_PARTITION = 50_000
+LEAST_PARTITIONS = 8
+COPIES_TOGETHER = 100
+
+
+def placed_by_content(df: DataFrame) -> DataFrame:
+    """The same rows, with partition count, placement and order fixed by the rows themselves.
+
+    A model fitted on them doesn't depend on the number of cores or on how the input was split.
+    Copies of one row are dealt out in groups of ``COPIES_TOGETHER``, so a row that makes up much
+    of the input fills no single partition.
+    """
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    groups = F.sequence(F.lit(0), F.expr(f"int((_copies - 1) div {COPIES_TOGETHER})"))
+    placed = (
+        counted.withColumn("_content", F.xxhash64(*df.columns))
+        .withColumn("_group", F.explode(groups))
+        .repartition(partitions, "_content", "_group")
+        .sortWithinPartitions("_content", "_group")
+    )
+    left = F.least(F.lit(COPIES_TOGETHER), F.col("_copies") - F.col("_group") * COPIES_TOGETHER)
+    copies = F.array_repeat(F.lit(True), left.cast("int"))
+    return placed.withColumn("_copy", F.explode(copies)).select(*df.columns)

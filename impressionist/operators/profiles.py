@@ -16,21 +16,11 @@ from pyspark.sql import types as T
 from impressionist import config
 from impressionist.functions import encoders as enc
 from impressionist.operators.features import Codes, encoded_column
-from impressionist.sources import storage
-
-# Broadcast a dimension table only up to this many rows; larger ones are shuffle-joined.
-BROADCAST_MAX_ROWS = 100_000
 
 # Characters counted as blank in text columns.
 BLANK_CHARS = " \t\r\n"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def is_click(label: Column | str = "label") -> Column:
     """True only for a raw label that is true; NULL labels are not clicks here."""
     c = F.col(label) if isinstance(label, str) else label
@@ -154,7 +144,7 @@ def interest_tag_audit(df: DataFrame, categories: DataFrame) -> DataFrame:
     ).select(
         "token", (F.size("t") - F.size(F.array_remove("t", F.col("token")))).alias("occ")
     )
-    known = broadcast_if_small(categories.select(F.col("tag").alias("token")).distinct())
+    known = categories.select(F.col("tag").alias("token")).distinct()
     unknown = exploded.join(known, "token", "left_anti")
     return unknown.groupBy("token").agg(
         F.sum("occ").cast("bigint").alias("occurrences"), F.count("*").alias("rows")
@@ -172,7 +162,7 @@ def click_rate_by_interest_tag(df: DataFrame, categories: DataFrame) -> DataFram
         F.explode(tokens).alias("tag"), is_click("label").alias("_click")
     )
     cats = categories.select("tag", "category_id", "tag_name")
-    known = exploded.join(broadcast_if_small(cats.select("tag")), "tag", "left_semi")
+    known = exploded.join(cats.select("tag"), "tag", "left_semi")
     counted = known.groupBy("tag").agg(
         F.count("*").alias("rows"), F.count_if("_click").alias("clicks")
     )
@@ -363,7 +353,7 @@ def daily_feature_drift(
 def bid_floor_quantiles(
     df: DataFrame,
     probabilities: Sequence[float] = (0.01, 0.25, 0.5, 0.75, 0.99),
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Approximate quantiles of the usable bid floors (rank error about 1/accuracy of n).
 
@@ -382,42 +372,17 @@ def bid_floor_quantiles(
     )
 
 
-def distinct_users_per_publisher(
-    df: DataFrame, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
+def distinct_users_per_publisher(df: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Exact rows and an estimate of distinct non-NULL users per raw publisher (NULL is a group).
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) are built per task and merged,
-    so a publisher holding a large share of traffic never needs its users in one place. A
-    sketch's relative error is large only for small groups, where one register collision can
-    be more than 10%; groups estimated below ``exact_below`` users are therefore counted
-    exactly, from (publisher, user) pairs of those groups only. The large (hot) publishers are
-    left out of that pass, so it cannot be skewed by them.
+    One sketch per publisher and task, merged after the shuffle, so a publisher with much of the
+    traffic never has its users in one place. A sketch counts few users exactly.
     """
-    est = df.groupBy("publisher").agg(
+    # Sketches skip empty texts, which are users here like any other.
+    user = F.concat(F.lit("u"), F.col("user"))
+    return df.groupBy("publisher").agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("user", rsd).alias("sketch"),
-    )
-    # One row per publisher, used three times below: written once so the full pass runs once.
-    est = storage.cut_lineage(est)
-    small = broadcast_if_small(
-        est.where(F.col("sketch") < exact_below).select(F.col("publisher").alias("_p"))
-    )
-    exact = (
-        df.join(small, df["publisher"].eqNullSafe(small["_p"]), "left_semi")
-        .where(F.col("user").isNotNull())
-        .select("publisher", "user")
-        .distinct()
-        .groupBy("publisher")
-        .agg(F.count("*").alias("exact"))
-    )
-    exact = exact.withColumnRenamed("publisher", "_q")
-    joined = est.join(exact, est["publisher"].eqNullSafe(F.col("_q")), "left")
-    return joined.select(
-        "publisher",
-        "rows",
-        F.when(F.col("sketch") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("sketch"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(user, log2_buckets)), F.lit(0))
         .cast("bigint")
         .alias("users_estimate"),
     )

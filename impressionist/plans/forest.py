@@ -21,7 +21,7 @@ from impressionist import config
 from impressionist.functions import encoders as enc
 from impressionist.operators import evaluation, sampling
 from impressionist.operators.features import Codes, model_inputs
-from impressionist.operators.partitioning import spread
+from impressionist.operators.partitioning import placed_by_content
 from impressionist.plans import models
 
 
@@ -120,11 +120,12 @@ def training_report(spark: SparkSession, trained: TrainedModel, balanced: bool =
 def score_requests(
     requests: DataFrame, codes: Codes, model: PipelineModel, keep_raw: bool = False
 ) -> DataFrame:
-    """Score raw requests: request_id, click_probability, prediction (and the raw row as ``_raw``)."""
+    """Score raw requests: click_probability, prediction, request_id if there is one, ``_raw`` if asked for."""
     raw_cols = [c for c in requests.columns if c.lower() != "label"]
-    keep = ["request_id"] + ([F.struct(*raw_cols).alias("_raw")] if keep_raw else [])
+    key = [c for c in ("request_id",) if c in requests.columns]
+    keep = key + ([F.struct(*raw_cols).alias("_raw")] if keep_raw else [])
     inputs = model_inputs(requests, codes, keep=keep)
-    names = ["request_id"] + (["_raw"] if keep_raw else [])
+    names = key + (["_raw"] if keep_raw else [])
     return models.score(model, inputs, keep=names)
 
 
@@ -212,7 +213,7 @@ def cross_validate(
     separate Spark jobs over the same persisted training rows.
     """
     train, _ = split_inputs(impressions, codes, fraction, seed)
-    train = spread(train.withColumn("_fold", fold_column("impid", folds, seed))).persist()
+    train = placed_by_content(train.withColumn("_fold", fold_column("impid", folds, seed))).persist()
     try:
         tasks = [(t, d, k) for (t, d) in grid for k in range(folds)]
 

@@ -29,9 +29,14 @@ def _key(spark: SparkSession, data_dir: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, storage.dataset_root(spark, data_dir), name)
 
 
-def _memo(spark: SparkSession, data_dir: str, name: str, build):
+def _memo(spark: SparkSession, data_dir: str, name: str, build, fresh: bool = False):
+    """What ``build`` gave earlier in this session; ``fresh`` builds again and releases the old."""
     key = _key(spark, data_dir, name)
     with _lock:
+        if fresh:
+            old = getattr(_shared.pop(key, None), "test_scored", None)
+            if old is not None:
+                old.unpersist()
         if key not in _shared:
             _shared[key] = build()
         return _shared[key]
@@ -42,7 +47,7 @@ def path_for(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
 
 def codes(spark: SparkSession, data_dir: str) -> Codes:
-    return _memo(spark, data_dir, "codes", lambda: features.codes_from_tables(spark, data_dir))
+    return features.codes_from_tables(spark, data_dir)
 
 
 # ---------------------------------------------------------------- column encoders over requests
@@ -293,7 +298,7 @@ def forest_model_path(spark: SparkSession, data_dir: str, name: str = "click_for
     return path_for(spark, data_dir, "models", name)
 
 
-def trained_forest(spark: SparkSession, data_dir: str) -> forest.TrainedModel:
+def trained_forest(spark: SparkSession, data_dir: str, fresh: bool = False) -> forest.TrainedModel:
     """The forest fitted on this dataset in this session, trained and saved on first use."""
 
     def build():
@@ -301,7 +306,7 @@ def trained_forest(spark: SparkSession, data_dir: str) -> forest.TrainedModel:
         models.save(trained.model, forest_model_path(spark, data_dir))
         return trained
 
-    return _memo(spark, data_dir, "forest", build)
+    return _memo(spark, data_dir, "forest", build, fresh)
 
 
 def saved_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -316,7 +321,7 @@ def saved_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 def train_click_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate on the hold-out fifth and save the click forest; one-row report."""
-    return forest.training_report(spark, trained_forest(spark, data_dir))
+    return forest.training_report(spark, trained_forest(spark, data_dir, fresh=True))
 
 
 def predict_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,6 +331,13 @@ def predict_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.write_csv_report(report, path_for(spark, data_dir, "reports", "predictions"))
 
 
+def evaluate_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted clicks of the bid requests against the outcomes reported for them; one row."""
+    model = saved_forest(spark, data_dir)
+    scored = forest.score_requests(_requests(spark, data_dir), codes(spark, data_dir), model)
+    return evaluation.live_outcomes(scored, tables.read_table(spark, data_dir, "request_outcomes"))
+
+
 def thresholded_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bid request scores under per-class thresholds 0.965 (click) and 0.035."""
     model = saved_forest(spark, data_dir)
@@ -369,7 +381,7 @@ def balanced_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
         models.save(trained.model, forest_model_path(spark, data_dir, "balanced_forest"))
         return forest.training_report(spark, trained, balanced=True)
 
-    return _memo(spark, data_dir, "balanced_forest", build)
+    return build()
 
 
 def cross_validated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,7 +392,7 @@ def cross_validated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = [(t, d, auc, (t, d) == best) for t, d, auc in summary]
         return spark.createDataFrame(rows, "num_trees int, max_depth int, mean_auc double, best boolean")
 
-    return _memo(spark, data_dir, "cross_validated_forest", build)
+    return build()
 
 
 # ---------------------------------------------------------------- logistic regression
@@ -390,18 +402,18 @@ def logistic_model_path(spark: SparkSession, data_dir: str) -> str:
     return path_for(spark, data_dir, "models", "click_logistic")
 
 
-def trained_logistic(spark: SparkSession, data_dir: str) -> logistic.TrainedLogistic:
+def trained_logistic(spark: SparkSession, data_dir: str, fresh: bool = False) -> logistic.TrainedLogistic:
     def build():
         trained = logistic.train_logistic(_log(spark, data_dir), codes(spark, data_dir))
         models.save(trained.model, logistic_model_path(spark, data_dir))
         return trained
 
-    return _memo(spark, data_dir, "logistic", build)
+    return _memo(spark, data_dir, "logistic", build, fresh)
 
 
 def train_click_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, evaluate on a 30% hold-out and save logistic regression; one-row report."""
-    return logistic.training_report(spark, trained_logistic(spark, data_dir))
+    return logistic.training_report(spark, trained_logistic(spark, data_dir, fresh=True))
 
 
 def train_weighted_logistic(spark: SparkSession, data_dir: str, scheme: str = "share") -> DataFrame:
@@ -410,7 +422,7 @@ def train_weighted_logistic(spark: SparkSession, data_dir: str, scheme: str = "s
         trained = logistic.train_logistic(_log(spark, data_dir), codes(spark, data_dir), weighting=scheme)
         return logistic.training_report(spark, trained)
 
-    return _memo(spark, data_dir, f"weighted_logistic_{scheme}", build)
+    return build()
 
 
 def score_with_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

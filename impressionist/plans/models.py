@@ -14,14 +14,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressionist import config
 from impressionist.functions import encoders as enc
 from impressionist.operators import evaluation
-from impressionist.operators.partitioning import spread
+from impressionist.operators.partitioning import placed_by_content
 from impressionist.operators.features import category_indexer
+from impressionist.sources import storage
 
 
 def bid_floor_imputer() -> Imputer:
@@ -72,7 +73,7 @@ def logistic_pipeline(
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit with the encoded training rows spread over the cluster and persisted for the fit's passes."""
-    cached = spread(train).persist()
+    cached = placed_by_content(train).persist()
     try:
         return pipeline.fit(cached)
     finally:
@@ -105,11 +106,10 @@ def load(path: str) -> PipelineModel:
 
 
 def try_load(path: str) -> PipelineModel | None:
-    """Load a saved model, or None when nothing readable is there."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    """Load a saved model, or None when there is none; an unreadable model is an error."""
+    if not storage.exists(SparkSession.active(), f"{path}/metadata"):
         return None
+    return PipelineModel.load(path)
 
 
 def holdout_report(scored: DataFrame, percent: bool = True) -> DataFrame:

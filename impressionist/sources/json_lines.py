@@ -1,19 +1,11 @@
 """Parse delivered JSON lines into typed impression rows, and quarantine the unreadable ones.
 
-Lines are parsed with ``from_json`` and a declared schema: no schema-inference pass over the
-data and no Python. Keys match ignoring case (``bidFloor`` and ``bidfloor`` are the same
-field), unknown keys are ignored, and each field is typed on its own: a value of the wrong
-type makes only that field NULL. Numbers written as JSON text are accepted for the bid floor
-and timestamp, ``NaN`` (bare or quoted) for the bid floor, and ``"true"``/``"false"`` in any
-case for the label. Text values are kept exactly.
-
-Most lines spell every key as the log does and type every value as the log does, and they
-take the fast path: one typed struct parse with the canonical names. The other lines go to
-the exact path: those the typed parse rejects, and those where a field the fast parse left
-NULL has its key spelled in another case (one regular expression lists the line's keys).
-The exact path parses the line
-into a key/value map, compares keys ignoring case, takes the first non-NULL value of each
-field and types each field on its own.
+A line must be one complete JSON object. Keys match ignoring case (``bidFloor`` and ``bidfloor``
+are the same field), unknown keys are ignored, and each field is typed on its own: a value of the
+wrong type makes only that field NULL. Numbers written as JSON text are accepted for the bid
+floor and timestamp, ``NaN`` (bare or quoted) for the bid floor, and ``"true"``/``"false"`` in any
+case for the label. Text values are kept exactly. Lines are parsed as variants, which keep the
+JSON type of every value; there is no schema-inference pass over the data and no Python.
 """
 
 from __future__ import annotations
@@ -33,86 +25,62 @@ BAD_BLANK = "blank"
 BAD_NOT_OBJECT = "not_a_json_object"
 BAD_NO_IMPID = "no_impid"
 
-# Fast-path schema: the log's own types, plus the parser's corrupt-record column, which marks
-# lines the typed parse rejects (numbers written as text, text labels, truncated objects).
-_FAST_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("_corrupt", T.StringType())])
-_FAST_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+# A bare NaN isn't JSON; quoted, it is text that the bid floor accepts.
+_BARE_NAN = r'("\s*:\s*)NaN(?=\s*[,}])'
+_NUMBER_TEXT = r"^\s*-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+_INTEGER_TEXT = r"^\s*-?\d+\s*$"
 
 
 def _entries(text: Column) -> Column:
-    """Key/value pairs of a JSON object text, keys lower-cased; NULL when not an object."""
-    parsed = F.from_json(text, "map<string,string>")
-    kv = F.transform(
-        F.map_entries(parsed), lambda e: F.struct(F.lower(e["key"]).alias("k"), e["value"].alias("v"))
+    """Lower-cased key, JSON type and text of each field; NULL unless ``text`` is one JSON object."""
+    # Inside brackets anything that follows the object is an error or a second element.
+    parse = lambda t: F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    array = F.coalesce(parse(text), parse(F.regexp_replace(text, _BARE_NAN, '$1"NaN"')))
+    item = F.try_variant_get(array, "$[0]", "map<string,variant>")
+    alone = F.try_variant_get(array, "$[1]", "variant").isNull()
+    return F.transform(
+        F.map_entries(F.when(text.startswith("{") & alone, item)),
+        lambda e: F.struct(
+            F.lower(e["key"]).alias("k"),
+            F.schema_of_variant(e["value"]).alias("t"),
+            F.try_variant_get(e["value"], "$", "string").alias("v"),
+        ),
     )
-    return kv
 
 
-def _field_text(kv: Column, name: str) -> Column:
-    """The first non-NULL value of the field ``name`` (any case), as JSON-derived text."""
-    key = name.lower()
-    return F.get(F.filter(kv, lambda e: (e["k"] == F.lit(key)) & e["v"].isNotNull()), 0)["v"]
+def _field(entries: Column, name: str) -> Column:
+    """The first non-NULL value of the field ``name`` in any case, with its JSON type."""
+    return F.get(F.filter(entries, lambda e: (e["k"] == name.lower()) & e["v"].isNotNull()), 0)
 
 
-# A JSON object key: a quoted run without quotes or backslashes, followed by a colon.
-_KEY_PATTERN = r'"([^"\\]*)"\s*:'
-
-
-def _needs_map(fast: str, text: str) -> Column:
-    """True when the line spells one of the log's keys in another case.
-
-    Only lines where the fast parse left some field NULL are tested, since only there can a
-    differently spelled key hide a value. The test extracts the line's keys with one regular
-    expression and looks for a key that equals a field name ignoring case but not exactly.
-    (When a key appears in two spellings with two non-NULL values, the log's spelling wins.)
-    """
-    names = RAW_SCHEMA.fieldNames()
-    lowered = F.array(*[F.lit(n.lower()) for n in names])
-    exact = F.array(*[F.lit(n) for n in names])
-    any_null = None
-    for name in names:
-        c = F.col(fast)[name].isNull()
-        any_null = c if any_null is None else any_null | c
-    keys = F.regexp_extract_all(F.col(text), F.lit(_KEY_PATTERN), 1)
-    variant = F.exists(
-        keys, lambda k: F.array_contains(lowered, F.lower(k)) & ~F.array_contains(exact, k)
-    )
-    return any_null & variant
-
-
-def _typed(v: Column, dtype: str) -> Column:
+def _typed(field: Column, dtype: str) -> Column:
+    kind, value = field["t"], field["v"]
+    text = kind == "STRING"
     if dtype == "double":
-        unquoted = F.regexp_replace(v, r'^"(.*)"$', "$1")
-        return unquoted.try_cast("double")
+        number = kind.rlike("^(BIGINT|DOUBLE|DECIMAL)") | (text & value.rlike(_NUMBER_TEXT))
+        return F.when(number | (text & (value == "NaN")), value.try_cast("double"))
     if dtype == "bigint":
-        return v.try_cast("bigint")
+        return F.when(value.rlike(_INTEGER_TEXT) & (text | kind.rlike("^(BIGINT|DECIMAL)")), value.try_cast("bigint"))
     if dtype == "boolean":
-        low = F.lower(v)
+        low = F.when(text | (kind == "BOOLEAN"), F.lower(value))
         return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
     if dtype == "array<bigint>":
-        return F.from_json(v, "array<bigint>")
-    return v
+        return F.when(kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>"), F.from_json(value, "array<bigint>"))
+    return F.when(text, value)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``_reason`` (NULL for a good line) and the 15 typed impression fields to ``keep``."""
     text = F.btrim(F.col(line_col), F.lit(JSON_SPACE))
-    staged = lines.select(*keep, F.col(line_col).alias("_line"), text.alias("_t"))
-    staged = staged.select("*", F.from_json("_t", _FAST_SCHEMA, _FAST_OPTIONS).alias("_f"))
-    braces = F.col("_t").startswith("{") & F.col("_t").endswith("}")
-    rejected = braces & (F.col("_f").isNull() | F.col("_f._corrupt").isNotNull())
-    parsed = staged.select("*", (rejected | (braces & _needs_map("_f", "_t"))).alias("_slow"))
-    parsed = parsed.select("*", F.when(F.col("_slow"), _entries(F.col("_t"))).alias("_kv"))
-    is_object = braces & F.when(F.col("_slow"), F.col("_kv").isNotNull()).otherwise(F.col("_f").isNotNull())
-    fields = []
-    for f in RAW_SCHEMA.fields:
-        exact = _typed(_field_text(F.col("_kv"), f.name), f.dataType.simpleString()).cast(f.dataType)
-        value = F.when(F.col("_slow"), exact).otherwise(F.col(f"_f.{f.name}"))
-        fields.append(F.when(is_object, value).alias(f.name))
-    typed = parsed.select(*keep, "_line", is_object.alias("_object"), *fields)
+    parsed = lines.select(*keep, F.col(line_col).alias("_line"), _entries(text).alias("_e"))
+    fields = [
+        _typed(_field(F.col("_e"), f.name), f.dataType.simpleString()).cast(f.dataType).alias(f.name)
+        for f in RAW_SCHEMA.fields
+    ]
+    typed = parsed.select(*keep, "_line", F.col("_e").isNotNull().alias("_object"), *fields)
     impid = F.col("impid")
     reason = (
-        F.when(F.btrim(F.col("_line"), F.lit(JSON_SPACE)) == "", F.lit(BAD_BLANK))
+        F.when(F.btrim(F.coalesce("_line", F.lit("")), F.lit(JSON_SPACE)) == "", F.lit(BAD_BLANK))
         .when(~F.col("_object"), F.lit(BAD_NOT_OBJECT))
         .when(impid.isNull() | (impid == ""), F.lit(BAD_NO_IMPID))
     )
@@ -150,15 +118,25 @@ def ingest(raw_lines: DataFrame, impressions_path: str, quarantine_path: str) ->
 
 
 def read_json_log(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read JSON Lines log files with the log's declared schema: (typed rows, bad lines).
+    """Read JSON Lines log files with the log's declared schema: (typed rows, bad lines)."""
+    rows = read_log_files(spark, path)
+    bad = rows.where("reason IS NOT NULL").select("reason", F.col("bad_line").alias("line"))
+    return rows.where("reason IS NULL").drop("bad_line", "reason"), bad
 
-    The files are read as text and every line goes through :func:`parse_lines`, so there is no
-    inference pass, keys match ignoring case, and unreadable lines are returned (with their
-    reason) instead of becoming rows of NULLs.
+
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the JSON Lines files under ``path`` as one row.
+
+    A good line gives the 15 typed fields; a bad one gives only bad_line, its exact text, and the
+    reason. Folder names add no columns.
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    parsed = parse_lines(lines, "line")
-    return good_rows(parsed), bad_lines(parsed)
+    files = spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line")
+    parsed, good = parse_lines(files, "line"), F.col("_reason").isNull()
+    return parsed.select(
+        *[F.when(good, F.col(c)).alias(c) for c in RAW_SCHEMA.fieldNames()],
+        F.when(~good, F.col("_line")).alias("bad_line"),
+        F.col("_reason").alias("reason"),
+    )
 
 
 def read_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
@@ -171,19 +149,15 @@ def read_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -
     and keys that differ only by case are merged into one column (first non-NULL value,
     under the first spelling seen).
     """
-    conf = "spark.sql.caseSensitive"
-    before = spark.conf.get(conf)
-    spark.conf.set(conf, "true")
-    try:
-        inferred = (
-            spark.read.option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .option("samplingRatio", sampling_ratio)
-            .json(path)
-            .schema
-        )
-    finally:
-        spark.conf.set(conf, before)
+    apart = spark.newSession()  # its settings don't reach jobs that run at the same time
+    apart.conf.set("spark.sql.caseSensitive", "true")
+    inferred = (
+        apart.read.option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("samplingRatio", sampling_ratio)
+        .json(path)
+        .schema
+    )
     groups: dict[str, list[int]] = {}
     for i, f in enumerate(inferred.fields):
         groups.setdefault(f.name.lower(), []).append(i)

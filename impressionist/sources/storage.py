@@ -12,6 +12,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "impressionist.outputDir"
@@ -61,6 +62,17 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     return f"{output_root(spark)}/v{__version__}/{name}-{tag}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; any error other than a missing path is raised."""
+    try:
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
 

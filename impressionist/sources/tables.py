@@ -32,8 +32,9 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
-# Largest code table the rule builder accepts; coded rows become one literal rule each.
-MAX_CODED_IDS = 64
+# Codes that the feature tables define; rows with any other code are uncoded.
+EXCHANGE_CODES = range(1, 5)
+MEDIA_CODES = range(1, 3)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -60,22 +61,20 @@ def raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_log_lines")
 
 
-def coded_ids(codes: DataFrame, id_col: str, code_col: str = "code") -> list[tuple[int, str]]:
-    """(code, id) pairs of a code table's coded rows, smallest code first.
+def coded_ids(
+    table: DataFrame, id_col: str, codes: range, code_col: str = "code"
+) -> list[tuple[int, str]]:
+    """(code, id) pairs of a code table's rows with one of ``codes``, smallest code first.
 
-    Rows without a code are left out. The table is a fixed lookup of a few rows; its size is
-    checked before it reaches the driver, since each coded id becomes one literal rule.
+    Each becomes a literal matching rule of the encoders.
     """
-    coded = codes.where(F.col(code_col).isNotNull()).select(code_col, id_col)
-    rows = coded.orderBy(code_col, id_col).limit(MAX_CODED_IDS + 1).collect()
-    if len(rows) > MAX_CODED_IDS:
-        raise ValueError(f"code table has more than {MAX_CODED_IDS} coded rows")
-    return [(int(r[0]), r[1]) for r in rows]
+    coded = table.where(F.col(code_col).isin(list(codes))).select(code_col, id_col).distinct()
+    return [(int(r[0]), r[1]) for r in coded.orderBy(code_col, id_col).collect()]
 
 
 def exchange_ids(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
-    return coded_ids(read_table(spark, data_dir, "ad_exchanges"), "exchange_id")
+    return coded_ids(read_table(spark, data_dir, "ad_exchanges"), "exchange_id", EXCHANGE_CODES)
 
 
 def media_ids(spark: SparkSession, data_dir: str) -> list[tuple[int, str]]:
-    return coded_ids(read_table(spark, data_dir, "media_sources"), "media_id")
+    return coded_ids(read_table(spark, data_dir, "media_sources"), "media_id", MEDIA_CODES)

@@ -20,10 +20,7 @@ from impressionist.sources import storage
 
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table at ``path`` read with ``schema``, or None when there is no table yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return None
+    return spark.read.schema(schema).parquet(path) if storage.exists(spark, path) else None
 
 
 def upsert_partitions(
@@ -33,17 +30,21 @@ def upsert_partitions(
     keys: Sequence[str],
     partition_col: str,
     replace: bool = False,
-    one_file_per_partition: bool = False,
 ) -> None:
     """Upsert ``incoming`` (which holds ``partition_col``) into the table at ``target_path``.
 
-    Rows whose ``keys`` occur in ``incoming`` are replaced, other rows stay. ``replace``
-    treats the target as empty. ``one_file_per_partition`` suits small partitions (such as
-    a day of hourly counts); large ones keep the write's own parallelism.
+    Rows whose ``keys`` occur in ``incoming`` are replaced, other rows stay. Of incoming rows
+    with equal keys the greatest (column by column) is taken. ``replace`` treats the target as
+    empty. A small partition is written as one file and a large one as several.
     """
 
     def shaped(df: DataFrame) -> DataFrame:
-        return df.repartition(partition_col) if one_file_per_partition else df
+        return df.hint("rebalance", partition_col)
+
+    columns = incoming.columns
+    rest = [c for c in columns if c not in keys]
+    incoming = incoming.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_row"))
+    incoming = incoming.select(*[F.col(c if c in keys else f"_row.{c}") for c in columns])
 
     current = None if replace else read_or_none(spark, target_path, incoming.schema)
     if current is None:
@@ -54,7 +55,7 @@ def upsert_partitions(
     incoming = incoming.persist()
     try:
         touched = incoming.select(partition_col).distinct()
-        kept = current.join(F.broadcast(touched), partition_col, "left_semi").join(
+        kept = current.join(touched, partition_col, "left_semi").join(
             incoming.select(*keys), list(keys), "left_anti"
         )
         merged = storage.cut_lineage(kept.unionByName(incoming))

@@ -186,7 +186,7 @@ def hourly_clicks(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         upsert.upsert_partitions(
-            batch.sparkSession, output_path, batch, ["hour_id"], "day_id", one_file_per_partition=True
+            batch.sparkSession, output_path, batch, ["hour_id"], "day_id"
         )
 
     writer = (

@@ -119,8 +119,8 @@ def test_code_table_pairs(spark):
     from impressionist.sources import tables
 
     codes = spark.createDataFrame(
-        [("a", 2, "x"), ("b", None, "y"), ("c", 1, "z"), ("d", 4, "w")], "exchange_id string, code int, exchange_name string")
-    assert tables.coded_ids(codes, "exchange_id") == [(1, "c"), (2, "a"), (4, "d")]
+        [("a", 2, "x"), ("b", None, "y"), ("c", 1, "z"), ("d", 4, "w"), ("e", 5, "v"), ("a", 2, "x")], "exchange_id string, code int, exchange_name string")
+    assert tables.coded_ids(codes, "exchange_id", tables.EXCHANGE_CODES) == [(1, "c"), (2, "a"), (4, "d")]
 
 
 def test_daypart_in_another_zone_ignores_the_session_zone(spark):

@@ -144,11 +144,6 @@ def test_row_numbering_spreads_identical_rows(spark):
 def test_bad_parameters_fail_clearly(spark):
     import pytest
 
-    from impressionist.sources import tables
-
     df = spark.createDataFrame([(0.0,), (1.0,)], "label_code double")
     with pytest.raises(ValueError, match="weighting scheme"):
         sampling.class_weights(df, scheme="balanced")
-    many = spark.range(tables.MAX_CODED_IDS + 1).selectExpr("cast(id + 1 as int) as code", "cast(id as string) as exchange_id")
-    with pytest.raises(ValueError, match="coded rows"):
-        tables.coded_ids(many, "exchange_id")
