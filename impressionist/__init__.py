@@ -14,6 +14,6 @@ Layout:
 - ``streaming``: Structured Streaming versions of ingest, scoring and hourly counts.
 """
 
-__version__ = "1.0.0"
+__version__ = "1.1.0"
 
 __all__ = ["config", "__version__"]
