@@ -32,10 +32,15 @@ UNITS = frozenset(
 EDGE = re.compile(r"^[^\w%$€£+-]+|[^\w%$€£]+$")
 
 
-def _word(raw: str) -> tuple[str, bool, bool]:
-    """The bare word, whether it starts with a capital, and whether a sentence ends after it."""
+PLAIN, CAPITAL, DIGITS, UNIT = range(4)
+
+
+def _word(raw: str) -> tuple[str, str, int, bool]:
+    """The bare word, its lower case, what kind it may be, and whether a sentence ends after it."""
     word = EDGE.sub("", raw)
-    return word, word[:1].isupper(), raw[-1:] in ".!?:;\"'»”" or raw[-2:-1] in ".!?"
+    lower = word.lower()
+    kind = DIGITS if NUMBER.fullmatch(word) else UNIT if lower in UNITS else CAPITAL if word[:1].isupper() else PLAIN
+    return word, lower, kind, raw[-1:] in ".!?:;\"'»”" or raw[-2:-1] in ".!?"
 
 
 def template(text: str, words: WordCache) -> tuple[list[str], dict[int, str]]:
@@ -48,19 +53,25 @@ def template(text: str, words: WordCache) -> tuple[list[str], dict[int, str]]:
     for line in text.split("\n"):
         start = True
         for raw in line.split():
-            word, capital, ends = words[raw]
-            if word:
-                lower = word.lower()
-                if NUMBER.fullmatch(word):
-                    slots[len(out)], kind = word, "<number>"
-                elif number and lower in UNITS:
-                    slots[len(out)], kind = lower, "<unit>"
-                elif capital and not start:
-                    slots[len(out)], kind = word, "<name>"
+            word, lower, kind, ends = words[raw]
+            if kind == PLAIN:
+                if word:
+                    out.append(lower)
+                    number = False
+            elif kind == DIGITS:
+                slots[len(out)] = word
+                out.append("<number>")
+                number = True
+            else:
+                if kind == UNIT and number:
+                    slots[len(out)] = lower
+                    out.append("<unit>")
+                elif word[:1].isupper() and not start:
+                    slots[len(out)] = word
+                    out.append("<name>")
                 else:
-                    kind = lower
-                number = kind == "<number>"
-                out.append(kind)
+                    out.append(lower)
+                number = False
             start = ends
     return out, slots
 
