@@ -6,6 +6,7 @@ what follows, so each trie node is scored once for all pre-tokens that share it.
 
 from __future__ import annotations
 
+from collections import deque
 from math import log
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from impressionist.llm.texts import LONGEST_CACHED_WORD, WordCache, built_once,
 
 # Log-probability of one byte of a character that the vocabulary lacks.
 BYTE_SCORE = -20.0
+# Distinct pre-tokens whose counts a worker remembers, about 150 bytes each.
+MOST_WORDS = 1_000_000
 
 
 def unigram_scores(pieces: list[tuple[str, float, bool]]) -> dict[str, float]:
@@ -25,45 +28,85 @@ def unigram_scores(pieces: list[tuple[str, float, bool]]) -> dict[str, float]:
     return {piece: -log(rank + 1) - total for rank, (_, _, piece) in enumerate(ranked)}
 
 
+class PieceEndings:
+    """Aho-Corasick automaton: which pieces end at each character of a word."""
+
+    def __init__(self, scores: dict[str, float]):
+        self.next, self.fail, self.pieces = [{}], [0], [()]
+        for piece, score in scores.items():
+            state = 0
+            for char in piece:
+                if char not in self.next[state]:
+                    self.next[state][char] = len(self.next)
+                    self.next.append({})
+                    self.fail.append(0)
+                    self.pieces.append(())
+                state = self.next[state][char]
+            self.pieces[state] = ((len(piece), score),)
+        level = list(self.next[0].values())
+        while level:
+            deeper = []
+            for state in level:
+                self.pieces[state] += self.pieces[self.fail[state]]
+                for char, child in self.next[state].items():
+                    self.fail[child] = self.after(self.fail[state], char)
+                    deeper.append(child)
+            level = deeper
+
+    def after(self, state: int, char: str) -> int:
+        """The state that follows; ``pieces`` holds the length and score of what ends there."""
+        while state and char not in self.next[state]:
+            state = self.fail[state]
+        return self.next[state].get(char, 0)
+
+
 class TokenTrie:
-    """Counts tokens of pre-tokens; forward scores live at the trie's nodes."""
+    """Counts tokens of pre-tokens; forward scores live at the trie's nodes.
+
+    A node holds the best score of its prefix, minus its number of tokens, the automaton's state
+    and the nodes below.
+    """
 
     def __init__(self, scores: dict[str, float], most_nodes: int = 400_000):
-        self.scores = scores
+        self.endings = PieceEndings(scores)
         self.reach = max(map(len, scores), default=1)
         self.most_nodes = most_nodes
-        self.root, self.nodes = {}, 0
-        self.counts = WordCache(self.count)
-
-    def _step(self, word: str, end: int, best: list[tuple[float, int]]) -> tuple[float, int]:
-        """Best (score, minus the number of tokens) of the first ``end`` characters."""
-        size = len(word[end - 1].encode("utf-8"))
-        score, tokens = best[end - 1]
-        top = (score + size * BYTE_SCORE, tokens - size)
-        for start in range(max(0, end - self.reach), end):
-            value = self.scores.get(word[start:end])
-            if value is not None:
-                score, tokens = best[start]
-                top = max(top, (score + value, tokens - 1))
-        return top
+        self.root, self.nodes = (0.0, 0, 0, {}), 0
+        self.counts = WordCache(self.count, MOST_WORDS)
+
+    def _extend(self, path: deque[tuple], char: str) -> tuple:
+        """The node for the prefix that ``path`` spells with one more character.
+
+        ``path`` needs to reach back only as far as the longest piece.
+        """
+        score, tokens, state, _ = path[-1]
+        size = len(char.encode("utf-8"))
+        top, fewest = score + size * BYTE_SCORE, tokens - size
+        state = self.endings.after(state, char)
+        for length, value in self.endings.pieces[state]:
+            score, tokens, _, _ = path[-length]
+            score += value
+            if score > top or (score == top and tokens - 1 > fewest):
+                top, fewest = score, tokens - 1
+        return top, fewest, state, {}
 
     def count(self, word: str) -> int:
         """The number of tokens in the most probable segmentation, the shortest one at ties."""
-        best, node = [(0.0, 0)], self.root
-        keep = len(word) <= LONGEST_CACHED_WORD
         if self.nodes > self.most_nodes:
-            self.root, self.nodes = {}, 0
-            node = self.root
-        for end, char in enumerate(word, 1):
-            known = node.get(char) if keep else None
-            if known is None:
-                known = (self._step(word, end, best), {})
+            self.root, self.nodes = (0.0, 0, 0, {}), 0
+        keep = len(word) <= LONGEST_CACHED_WORD
+        node = self.root
+        path = deque([node], self.reach)
+        for char in word:
+            below = node[3]
+            node = below.get(char) if keep else None
+            if node is None:
+                node = self._extend(path, char)
                 if keep:
-                    node[char] = known
+                    below[char] = node
                     self.nodes += 1
-            best.append(known[0])
-            node = known[1]
-        return -best[-1][1]
+            path.append(node)
+        return -node[1]
 
 
 def count_tokens(
