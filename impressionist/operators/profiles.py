@@ -78,7 +78,8 @@ def raw_column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, blanks (text only) and exact distinct non-NULL values.
 
     NULL and blank counts come from one aggregate. Distinct counts unpivot the table into
-    (column, value) pairs that are de-duplicated map-side before one shuffle.
+    pairs of a column and its value's 128-bit digest, de-duplicated map-side before one shuffle,
+    so long texts never cross the network.
     """
     fields = df.schema.fields
     counts = df.agg(
@@ -112,7 +113,10 @@ def raw_column_profile(df: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(f.name).alias("column_name"), _value_text(f.name, f.dataType).alias("v"))
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        F.unhex(F.md5(_value_text(f.name, f.dataType))).alias("v"),
+                    )
                     for f in fields
                 ]
             )
