@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of five
 template words are joined by hash. What fills the slots must agree: along one copy of an item,
-the same original value always stands for the same value in the document.
+the same original value always stands for the same value in the document. A capitalised word that
+starts a sentence may be a name or not, so its windows are hashed both ways.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ WINDOW = 5
 # Windows whose bit is not set here are in no item. The table's size is fixed, whatever the
 # number of items; a fuller table only lets more windows through to the join.
 SKETCH_BITS = 1 << 23
+# Words hashed at a time, so that memory doesn't grow with the length of a text.
+BLOCK = 100_000
 
 NUMBER = re.compile(r"[+-]?\d+(?:[.,:/]\d+)*")
 UNITS = frozenset(
@@ -29,6 +32,12 @@ UNITS = frozenset(
     "meter meters metre metres second seconds minute minutes hour hours day days week weeks month "
     "months year years dollar dollars euro euros cent cents degree degrees percent".split()
 )
+# Words that often start a sentence and are no names, wherever they stand.
+ORDINARY = frozenset(
+    "what which who whom whose when where why how if the this that these those there then he she it we you they "
+    "his her its our your their in on at of for from to with by as and or but so is are was were do does did has "
+    "have had not no all each every some any one two after before while during".split()
+)
 EDGE = re.compile(r"^[^\w%$€£+-]+|[^\w%$€£]+$")
 
 
@@ -39,17 +48,18 @@ def _word(raw: str) -> tuple[str, str, int, bool]:
     """The bare word, its lower case, what kind it may be, and whether a sentence ends after it."""
     word = EDGE.sub("", raw)
     lower = word.lower()
-    kind = DIGITS if NUMBER.fullmatch(word) else UNIT if lower in UNITS else CAPITAL if word[:1].isupper() else PLAIN
+    capital = word[:1].isupper() and not (lower in ORDINARY and word[1:] == lower[1:])
+    kind = DIGITS if NUMBER.fullmatch(word) else UNIT if lower in UNITS else CAPITAL if capital else PLAIN
     return word, lower, kind, raw[-1:] in ".!?:;\"'»”" or raw[-2:-1] in ".!?"
 
 
-def template(text: str, words: WordCache) -> tuple[list[str], dict[int, str]]:
-    """The template words of a text and the values in its slots, by position.
+def template(text: str, words: WordCache) -> tuple[list[str], dict[int, str], dict[int, str]]:
+    """The template words of a text, the values in its slots and its possible names, by position.
 
-    A capitalised word inside a sentence is a name. One that starts a sentence isn't, so that a
-    question keeps its template wherever it is pasted.
+    A capitalised word inside a sentence is a name. One that starts a sentence is a possible name:
+    it stands in the template as a word.
     """
-    out, slots, start, number = [], {}, True, False
+    out, slots, possible, start, number = [], {}, {}, True, False
     for line in text.split("\n"):
         start = True
         for raw in line.split():
@@ -70,17 +80,20 @@ def template(text: str, words: WordCache) -> tuple[list[str], dict[int, str]]:
                     slots[len(out)] = word
                     out.append("<name>")
                 else:
+                    if word[:1].isupper():
+                        possible[len(out)] = word
                     out.append(lower)
                 number = False
             start = ends
-    return out, slots
+    return out, slots, possible
 
 
 def make_windower(wanted: bytes | None = None):
-    """A function that gives (window hash, position, slot values) for the windows of a text.
+    """A function that gives (hash, position, slot values, possible names) for a text's windows.
 
-    Windows of nothing but placeholders say nothing and are left out. With the sketch ``wanted``
-    only windows that it may hold are given.
+    A window with possible names is given once for every choice of them as names; the last value
+    has a bit for each place that was chosen.     Windows of nothing but placeholders say
+    nothing and are left out. With the sketch ``wanted`` only windows that it may hold are given.
     """
     from xxhash import xxh3_64_intdigest
 
@@ -90,21 +103,32 @@ def make_windower(wanted: bytes | None = None):
     table = None if wanted is None else np.frombuffer(wanted, np.uint8)
 
     def windows(text: str):
-        found, slots = template(text, words)
+        found, slots, possible = template(text, words)
         n = len(found) - WINDOW + 1
         if n <= 0:
             return
         code = np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))
-        hashes = sum(code[i : i + n] * factors[i] for i in range(WINDOW))
-        hashes ^= hashes >> np.uint64(31)
-        at = np.arange(n)
-        if table is not None:
-            bits = hashes % np.uint64(SKETCH_BITS)
-            at = at[(table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-        for i, value in zip(at.tolist(), hashes[at].astype(np.int64).tolist()):
-            filled = [slots.get(k) for k in range(i, i + WINDOW)]
-            if None in filled:
-                yield value, i, filled
+        change = np.zeros(len(found), np.uint64)
+        places = np.fromiter(possible, np.int64, len(possible))
+        change[places] = np.uint64(codes["<name>"]) - code[places]
+        for first in range(0, n, BLOCK):
+            at = np.arange(first, min(first + BLOCK, n))
+            hashes = sum(code[at[0] + i : at[-1] + 1 + i] * factors[i] for i in range(WINDOW))
+            chosen = np.zeros(len(at), np.int64)
+            for i in range(WINDOW if possible else 0):
+                more = np.flatnonzero(change[at + i])
+                hashes = np.concatenate((hashes, hashes[more] + change[at[more] + i] * factors[i]))
+                chosen = np.concatenate((chosen, chosen[more] | 1 << i))
+                at = np.concatenate((at, at[more]))
+            hashes ^= hashes >> np.uint64(31)
+            if table is not None:
+                bits = hashes % np.uint64(SKETCH_BITS)
+                kept = (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                at, hashes, chosen = at[kept], hashes[kept], chosen[kept]
+            for i, value, names in zip(at.tolist(), hashes.astype(np.int64).tolist(), chosen.tolist()):
+                filled = [possible[i + k] if names >> k & 1 else slots.get(i + k) for k in range(WINDOW)]
+                if None in filled:
+                    yield value, i, filled, names
 
     return windows
 
@@ -113,6 +137,7 @@ COLUMNS = [
     ("window", T.LongType()),
     ("at", T.LongType()),
     ("slots", T.ArrayType(T.StringType())),
+    ("possible", T.LongType()),
 ]
 
 
@@ -134,8 +159,8 @@ def contaminated(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, in the original or refilled.
 
-    An item counts as held if at least ``least`` of its different template windows stand in the
-    document with consistent slots. Returns doc_id, item_id and the share found; clean
+    An item counts as held if at least ``least`` of its template windows stand in the document with
+    consistent slots, whichever way possible names are read. Returns doc_id, item_id and the share found; clean
     documents, null texts and items under five words give no rows.
     """
     items = cut_lineage(
@@ -145,27 +170,46 @@ def contaminated(
     )
     sketch = docs.sparkSession.sparkContext.broadcast(_sketch(items))
     found = rows_per_document(docs, COLUMNS, lambda: make_windower(sketch.value), id_col, text_col)
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("size"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("size"))
     pairs = cut_lineage(
         found.join(
-            items.select("window", "item_id", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")),
+            items.select(
+                "window",
+                "item_id",
+                F.col("at").alias("item_at"),
+                F.col("slots").alias("item_slots"),
+                F.col("possible").alias("item_possible"),
+            ),
             "window",
-        ).withColumn("shift", F.col("at") - F.col("item_at"))
+        )
+        .withColumn("shift", F.col("at") - F.col("item_at"))
+        .withColumn("possible", F.col("possible").bitwiseOR(F.col("item_possible")))
     )
-    # One shift is one copy of the item. Within it, two values for one original contradict.
+    # One shift is one copy of the item. Within it, two values for one original contradict. If one
+    # of them is only a possible name, it was no name: just the windows that change it are wrong.
     copy = ["doc_id", "item_id", "shift"]
     refilled = pairs.where(F.exists("item_slots", lambda x: x.isNotNull())).select(
-        *copy, F.explode(F.arrays_zip("item_slots", "slots")).alias("slot")
+        *copy, "possible", F.posexplode(F.arrays_zip("item_slots", "slots")).alias("place", "slot")
     )
-    wrong = (
+    sure = F.when(F.expr("shiftright(possible, place) & 1 = 0"), F.col("slot.slots"))
+    contradictions = (
         refilled.where("slot.item_slots IS NOT NULL")
-        .groupBy(*copy, "slot.item_slots")
-        .agg(F.min("slot.slots").alias("a"), F.max("slot.slots").alias("b"))
-        .where("a <> b").select(*copy).distinct()
+        .groupBy(*copy, F.col("slot.item_slots").alias("original"))
+        .agg(
+            F.min("slot.slots").alias("a"), F.max("slot.slots").alias("b"),
+            F.coalesce(F.min(sure) != F.max(sure), F.lit(False)).alias("wrong"),
+        )
+        .where("a <> b")
+        .groupBy(*copy).agg(F.max("wrong").alias("wrong"), F.collect_list("original").alias("no_names"))
+    )
+    changed = F.expr(
+        f"""exists(sequence(0, {WINDOW - 1}), k -> shiftright(possible, k) & 1 = 1
+        AND item_slots[k] <> slots[k] AND array_contains(no_names, item_slots[k]))"""
     )
     return (
-        pairs.join(wrong, copy, "left_anti")
-        .groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("n"))
+        pairs.join(contradictions, copy, "left")
+        .where(~F.coalesce(F.col("wrong") | changed, F.lit(False)))
+        .groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("n"))
         .join(sizes, "item_id")
         .select("doc_id", "item_id", (F.col("n") / F.col("size")).alias("share"))
         .where(F.col("share") >= least)
