@@ -6,7 +6,7 @@ language's labelled words. The language that needs the fewest phrases per letter
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,34 +82,33 @@ def learn(
     lang_col: str = "lang",
     documents_per_language: int = 1000,
     words_per_language: int = 6000,
-    most_languages: int = 64,
 ) -> dict[str, list[str]]:
     """The most frequent words of each language in labelled documents.
 
-    Reads about ``documents_per_language`` documents for each of the ``most_languages`` most
-    frequent labels; rows without a label or text teach nothing.
+    Learns every label, from about ``documents_per_language`` documents each; rows without a label
+    or text teach nothing.
     """
     labelled = docs.select(
         docs[id_col].alias("doc_id"), docs[lang_col].alias("lang"), docs[text_col].alias("text")
     ).where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
-    vocabulary = {}
-    share = F.lit(None).cast("double")
-    for lang, n in counts.collect():
-        share = F.when(F.col("lang") == lang, documents_per_language / n).otherwise(share)
-        vocabulary[lang] = []
-    if not vocabulary:
+    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
         return {}
+    shares = docs.sparkSession.createDataFrame(
+        [(lang, documents_per_language / n) for lang, n in counts.items()], "lang string, share double"
+    )
     place = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
     words = (
-        labelled.where(place < share)
+        labelled.join(F.broadcast(shares), "lang").where(place < F.col("share"))
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where("word <> '' AND length(word) <= 64")
         .groupBy("lang", "word").count()
     )
-    for lang in vocabulary:
-        best = words.where(F.col("lang") == lang).orderBy(F.desc("count"), "word")
-        vocabulary[lang] = [r.word for r in best.limit(words_per_language).collect()]
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    best = words.withColumn("rank", rank).where(F.col("rank") <= words_per_language)
+    vocabulary = {lang: [] for lang in counts}
+    for r in best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("best")).collect():
+        vocabulary[r.lang] = [word for _, word in r.best]
     return vocabulary
 
 
