@@ -6,7 +6,9 @@ what follows, so each trie node is scored once for all pre-tokens that share it.
 
 from __future__ import annotations
 
+import re
 from collections import deque
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import DataFrame
@@ -28,6 +30,19 @@ def unigram_scores(pieces: list[tuple[str, float, bool]]) -> dict[str, float]:
     return {piece: -log(rank + 1) - total for rank, (_, _, piece) in enumerate(ranked)}
 
 
+def make_splitter(scores: dict[str, float]) -> Callable[[str], list[str]]:
+    """A function that cuts a text into pre-tokens, which together spell all of it.
+
+    As in the vocabulary, spaces are written as ``SPACE`` and one is put before the text. Cuts are
+    made where no piece reaches across: before spaces, and around line breaks and tabs unless
+    pieces hold them.
+    """
+    alone = "".join(c for c in "\n\t" if not any(c in piece for piece in scores))
+    pattern = f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else "")
+    find = re.compile(pattern).findall
+    return lambda text: find(SPACE + text.replace(" ", SPACE)) if text else []
+
+
 class PieceEndings:
     """Aho-Corasick automaton: which pieces end at each character of a word."""
 
@@ -114,7 +129,7 @@ def count_tokens(
 ) -> DataFrame:
     """doc_id, n_tokens and n_words of every document; null and empty texts have none.
 
-    Pre-tokens are the stretches between white space, each with the space before it.
+    Tokens cover the whole text, white space included; words are the stretches between it.
     """
     with open(model_file, "rb") as file:
         scores = unigram_scores(read_pieces(file.read()))
@@ -122,10 +137,10 @@ def count_tokens(
 
     def make_worker():
         counts = built_once(state, TokenTrie).counts
+        split = make_splitter(state.value["from"])
 
         def count(text: str):
-            words = text.split()
-            return sum([counts[SPACE + word] for word in words]), len(words)
+            return sum([counts[word] for word in split(text)]), len(text.split())
 
         return count
 
