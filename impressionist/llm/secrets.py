@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import islice
 from math import log2
 
 from pyspark.sql import DataFrame
@@ -29,14 +30,17 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 # Strings long enough for a window that mix digits and letters; words alone never qualify.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}")
+MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
+PART = re.compile(r"[^/]+")
 # Least entropy of a window in bits per character, by the candidate's characters. Random windows
 # of 20 reach about 3.4 with 16 different characters and 4.1 with 64.
 LEAST_ENTROPY = {"hex": 3.0, "one case": 3.5, "mixed case": 3.7}
-# Strings that look random and aren't secret: UUIDs, dates and times, paths of words, and samples.
+# What looks random and isn't secret, as a part of a path or a whole stretch of high entropy: UUIDs,
+# dates and times, words joined by signs, and samples.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"\d{4}-\d\d-\d\d[T_-].*",
-    r"[/_-]?([A-Za-z]+|\d+)([/_-]+([A-Za-z]+|\d+))+[/_-]?",
+    r"\d{4}-\d\d-\d\d(T\d+Z?)?([_-]+(\d+[A-Za-z]{0,2}|[A-Za-z]+))*[_-]*",
+    r"[/_-]*([A-Za-z]+|\d+)([/_-]+([A-Za-z]+|\d+))+[/_-]*",
     r"(?i).*(example|sample|placeholder|abcdefgh|12345678).*",
 )
 
@@ -74,11 +78,24 @@ def high_entropy_spans(text: str, window: int = WINDOW) -> list[tuple[int, int]]
     return spans
 
 
+def _rest(text: str, start: int, end: int, cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What is left of text[start:end] without the sorted ``cuts`` and the signs next to them."""
+    left = []
+    for a, b in [*cuts, (end, end)]:
+        if start < a:
+            left.append((start, a))
+        start = max(start, b)
+    if not cuts:
+        return left
+    bare = [(a, text[a:b].lstrip("/_-"), b) for a, b in left]
+    return [(b - len(rest), b - len(rest) + len(rest.rstrip("/_-"))) for _, rest, b in bare]
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every secret, by start and then kind.
 
-    Pattern matches always stay; entropy adds stretches that overlap none of them and whose
-    string isn't on the allow list.
+    Pattern matches always stay; entropy adds stretches that overlap none of them. The allow list
+    takes out single parts of a path and whole stretches, never what stands beside them.
     """
     found = [
         (m.start(), k, m.end())
@@ -86,11 +103,21 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, str, int]]:
         for m in pattern.finditer(text)
         if m.end(group) - m.start(group) >= least
     ]
-    known = sorted((start, end) for start, _, end in found)
+    known, at = sorted((start, end) for start, _, end in found), 0
     for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, end in known) or allowed.fullmatch(m[0]):
-            continue
-        found += [(m.start() + a, len(PATTERNS), m.start() + b) for a, b in high_entropy_spans(m[0])]
+        while at < len(known) and known[at][1] <= m.start():
+            at += 1
+        cuts = [(p.start() + m.start(), p.end() + m.start()) for p in PART.finditer(m[0]) if allowed.fullmatch(p[0])]
+        for start, end in islice(known, at, None):
+            if start >= m.end():
+                break
+            if end > m.start():
+                cuts.append((start, end))
+        for start, end in _rest(text, *m.span(), sorted(cuts)):
+            for a, b in high_entropy_spans(text[start:end]) if end - start >= WINDOW else ():
+                stretch = text[start + a : start + b]
+                if MIXED.match(stretch) and not allowed.fullmatch(stretch):
+                    found.append((start + a, len(PATTERNS), start + b))
     return [(start, KINDS[k], end) for start, k, end in sorted(found)]
 
 
