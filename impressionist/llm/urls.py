@@ -40,19 +40,29 @@ def _shape(path: Column) -> Column:
 
 
 def _templates(shapes: DataFrame, most_children: int) -> DataFrame:
-    """Host, shape and template: segments below a node with many children become wildcards."""
-    nodes = shapes.select("host", "shape", F.posexplode(F.split("shape", "/")).alias("depth", "part"))
-    nodes = nodes.withColumn("parent", F.expr("substring_index(shape, '/', depth)"))
-    wide = (
-        nodes.groupBy("host", "parent").agg(F.approx_count_distinct("part").alias("children"))
-        .where(F.col("children") > most_children).select("host", "parent", F.lit(True).alias("wide"))
-    )
+    """Host, shape and template: segments below a node with many children become wildcards.
+
+    Nodes that wildcards make equal count their children together, which may make more wildcards
+    below. Each round settles at least one more level from the root; the last changes nothing.
+    """
+    found = shapes.select("host", "shape", F.col("shape").alias("template"))
+    node = ["host", "depth", "parent"]
     part = F.when(F.col("wide"), "*").otherwise(F.col("part"))
-    return (
-        nodes.join(wide, ["host", "parent"], "left").groupBy("host", "shape")
-        .agg(F.array_sort(F.collect_list(F.struct("depth", part.alias("part")))).alias("parts"))
-        .select("host", "shape", F.array_join("parts.part", "/").alias("template"))
-    )
+    while True:
+        nodes = found.select("*", F.posexplode(F.split("shape", "/")).alias("depth", "part"))
+        nodes = nodes.withColumn("parent", F.expr("substring_index(template, '/', depth)"))
+        wide = (
+            nodes.groupBy(*node).agg(F.approx_count_distinct("part").alias("children"))
+            .where(F.col("children") > most_children).select(*node, F.lit(True).alias("wide"))
+        )
+        found = cut_lineage(
+            nodes.join(wide, node, "left").groupBy("host", "shape", F.col("template").alias("before"))
+            .agg(F.array_sort(F.collect_list(F.struct("depth", part.alias("part")))).alias("parts"))
+            .select("host", "shape", "before", F.array_join("parts.part", "/").alias("template"))
+        )
+        if found.where("template <> before").isEmpty():
+            return found.drop("before")
+        found = found.drop("before")
 
 
 def judge_urls(
