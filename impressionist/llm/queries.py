@@ -53,9 +53,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labels outside the held-out fifth."""
-    return toxicity.score_with_labels(
+    found = toxicity.score_with_labels(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     )
+    n_passages = F.size("passages").cast("long").alias("n_passages")
+    return found.select("doc_id", "held_out", "score", "predicted", n_passages)
 
 
 # Rules for the pages table: a host with its subdomains and the start of the path.

@@ -21,6 +21,7 @@ from impressionist.llm.texts import WordCache, about, built_once, held_out, per_
 WORD = re.compile(r"[^\W\d_]+")
 # Every word costs this much, so that neutral text ends a passage.
 DRIFT = 0.1
+PASSAGES = T.ArrayType(T.StructType().add("start", "long").add("end", "long").add("score", "double"))
 
 
 def learn_words(
@@ -95,14 +96,16 @@ class Scorer:
         sums = np.concatenate(([0.0], np.cumsum(scores)))
         return float(np.max(sums - np.minimum.accumulate(sums))), len(scores)
 
-    def judge(self, text: str) -> tuple[float, int, int]:
-        """Probability of a toxic text, the prediction, and the number of significant passages."""
+    def judge(self, text: str) -> tuple[float, int, list[tuple[int, int, float]]]:
+        """Probability of a toxic text, the prediction, and the significant passages."""
         best, n = self.best(text)
         score = probability(self.fit, best, n)
-        passages = 0
+        passages = []
         if score >= 0.5:
             # The least score that would make the whole text toxic if it were the best.
-            passages = len(segments(self.scores(text), least_score(self.fit, n)))
+            found = segments(self.scores(text), least_score(self.fit, n))
+            words = [m.span() for m in re.finditer(r"\S+", text)]
+            passages = [(words[a][0], words[b - 1][1], value) for a, b, value in found]
         return score, int(score >= 0.5), passages
 
 
@@ -176,11 +179,12 @@ def _scored(docs, model, columns, method, id_col="doc_id", text_col="text") -> D
 def score_documents(
     docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """doc_id, score (0 to 1), predicted (1 from 0.5) and the number of toxic passages.
+    """doc_id, score (0 to 1), predicted (1 from 0.5) and the toxic passages.
 
-    Null and empty texts have no passage and get the lowest score of their length.
+    A passage has its start and end in the text, in code points with the end exclusive, and its
+    score. Null and empty texts have no passage and get the lowest score of their length.
     """
-    columns = [("score", T.DoubleType()), ("predicted", T.IntegerType()), ("n_passages", T.LongType())]
+    columns = [("score", T.DoubleType()), ("predicted", T.IntegerType()), ("passages", PASSAGES)]
     return _scored(docs, model, columns, "judge", id_col, text_col)
 
 
@@ -188,4 +192,4 @@ def score_with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document with a model learned from the labels outside the held-out fifth."""
     model = learn(docs, labels.where(~held_out(labels["doc_id"])))
     found = score_documents(docs, model)
-    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "n_passages")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted", "passages")
