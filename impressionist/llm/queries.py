@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impressionist.llm import bpe, decontaminate, exact, language, repeats, secrets, simhash, tokens, toxicity, urls
+from impressionist.llm import (
+    bpe, decontaminate, exact, language, lattice, likelihood, repeats, secrets, simhash, tokens, toxicity, urls, whitening,
+)
+from impressionist.llm.texts import held_out
 from impressionist.sources.tables import read_table
 
 
@@ -87,3 +90,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.count_tokens(
         read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
     )
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned from the documents outside the held-out tenth."""
+    docs = read_table(spark, data_dir, "documents")
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        pieces = lattice.spelled_pieces(bpe.read_pieces(file.read()))
+    found = likelihood.score_documents(docs, pieces, learn=~held_out(docs["doc_id"], 10))
+    return found.select("doc_id", held_out(F.col("doc_id"), 10).alias("held_out"), *found.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, from entries in steps of 1/64."""
+    vectors = whitening.fixed_point(read_table(spark, data_dir, "embeddings"), scale=64, offset=1_000_000)
+    return whitening.whiten(vectors, components=32)
