@@ -107,11 +107,10 @@ class Codec:
         """Sets of characters that occur side by side in pieces; no piece spans two sets."""
         sets = {}
         for piece in self.ids:
-            text = set(piece.lstrip(SPACE))
+            text = piece.lstrip(SPACE)
             if len(text) > 1:
-                for c in set(text):
-                    text |= sets.get(c, set())
-                sets.update(dict.fromkeys(text, text))
+                joined = set(text).union(*(sets.get(c, ()) for c in text))
+                sets.update(dict.fromkeys(joined, joined))
         return ["".join(sorted(x)) for x in {id(x): x for x in sets.values()}.values()]
 
     def _last_merge(self, piece: str) -> tuple[int, int] | None:

@@ -2,7 +2,8 @@
 
 Texts are grouped by hash and by their bytes together, so a hash collision makes two groups.
 Spark combines equal texts in every task before the shuffle: a text that makes up a third of a
-corpus crosses the network once per task, and no task gathers its copies.
+corpus crosses the network once per task, and no task gathers its copies. When every copy is
+then told its group, adaptive query execution (on by default) splits the join of a hot text.
 """
 
 from __future__ import annotations
@@ -59,13 +60,13 @@ def drop_copies(
     others = [c for c in docs.columns if c != text_col]
     pick = {"smallest": F.min_by, "largest": F.max_by}[keep]
     text = not_null(docs[text_col])
-    row = F.struct(docs[text_col].isNull().alias("null_text"), *[docs[c] for c in others])
+    row = F.struct(docs[text_col].isNull().alias("null_text"), F.struct(*[docs[c] for c in others]).alias("others"))
     rank = F.struct(docs[id_col].isNull() == (keep == "smallest"), docs[id_col], F.xxhash64(row))
     best = (
         docs.select(F.unhex(F.md5(text)).alias("hash"), text.alias("text"), row.alias("row"), rank.alias("rank"))
         .groupBy("hash", "text")
         .agg(pick("row", "rank").alias("row"))
     )
-    kept = {c: F.col("row")[c] for c in others}
+    kept = {c: F.col("row.others")[c] for c in others}
     kept[text_col] = F.when(~F.col("row.null_text"), F.col("text"))
     return best.select(*[kept[c].alias(c) for c in docs.columns])

@@ -6,11 +6,11 @@ language's labelled words. The language that needs the fewest phrases per letter
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressionist.llm.texts import WordCache, built_once, held_out, per_document, where_text
+from impressionist.llm.texts import WordCache, built_once, free_name, held_out, per_document, with_columns
 
 UNDETERMINED = "und"
 # Bits for each language's phrase count when the counts of all languages are summed as one integer.
@@ -65,13 +65,14 @@ class SuffixAutomaton:
         """The number of longest matches that spell the word; an unknown letter is one phrase."""
         step, count, state = self.next, 0, 0
         for c in word:
-            state = step[state].get(c)
-            if state is None:
-                count += 1
-                state = step[0].get(c)
-                if state is None:
+            after = step[state].get(c)
+            if after is None:
+                count += state != 0
+                after = step[0].get(c)
+                if after is None:
                     count += 1
-                    state = 0
+                    after = 0
+            state = after
         return count + (state != 0)
 
 
@@ -80,13 +81,13 @@ def learn(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    documents_per_language: int = 1000,
-    words_per_language: int = 6000,
+    most_documents: int = 1000,
 ) -> dict[str, list[str]]:
-    """The most frequent words of each language in labelled documents.
+    """The labelled texts of each language as their distinct words.
 
-    Learns every label, from about ``documents_per_language`` documents each; rows without a label
-    or text teach nothing.
+    Every label is learned. The languages share a sample of about ``most_documents`` documents,
+    chosen by a hash of their ids, and all words of those count; rows without a label or text
+    teach nothing. Without labels the result is empty.
     """
     labelled = docs.select(
         docs[id_col].alias("doc_id"), docs[lang_col].alias("lang"), docs[text_col].alias("text")
@@ -94,21 +95,19 @@ def learn(
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return {}
+    each = max(most_documents / len(counts), 3)
     shares = docs.sparkSession.createDataFrame(
-        [(lang, documents_per_language / n) for lang, n in counts.items()], "lang string, share double"
+        [(lang, each / n) for lang, n in counts.items()], "lang string, share double"
     )
     place = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
     words = (
         labelled.join(F.broadcast(shares), "lang").where(place < F.col("share"))
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-        .where("word <> '' AND length(word) <= 64")
-        .groupBy("lang", "word").count()
+        .where("word <> ''").distinct()
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    best = words.withColumn("rank", rank).where(F.col("rank") <= words_per_language)
     vocabulary = {lang: [] for lang in counts}
-    for r in best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("best")).collect():
-        vocabulary[r.lang] = [word for _, word in r.best]
+    for r in words.orderBy("lang", "word").collect():
+        vocabulary[r.lang].append(r.word)
     return vocabulary
 
 
@@ -127,12 +126,14 @@ class Identifier:
             packed |= automaton.phrases(letters) << (FIELD * k)
         return packed
 
-    def identify(self, text: str) -> tuple[str, float]:
+    def identify(self, text: str) -> tuple[str | None, float]:
         """The language and a score from 0 to 1: how much fewer phrases it needs than the next."""
         total = sum(map(self.words.__getitem__, text.split()))
         mask = (1 << FIELD) - 1
         if not total & mask:
             return UNDETERMINED, 0.0
+        if not self.languages:
+            return None, 0.0
         phrases = [total >> (FIELD * k) & mask for k in range(1, len(self.languages) + 1)]
         best = min(range(len(phrases)), key=phrases.__getitem__)
         others = phrases[:best] + phrases[best + 1 :]
@@ -145,7 +146,8 @@ def identify_languages(
     """doc_id, lang_pred and score of every document.
 
     Texts without a letter, null ones included, are ``und`` with score 0. Of languages that need
-    equally many phrases the first in alphabetical order is given, with score 0.
+    equally many phrases the first in alphabetical order is given, with score 0. With an empty
+    ``vocabulary`` the language of a text with letters is null.
     """
     state = docs.sparkSession.sparkContext.broadcast({"from": vocabulary})
 
@@ -161,22 +163,35 @@ def identify_with_own_labels(
 ) -> DataFrame:
     """Predict every document's language from the labels of four fifths of the same table.
 
-    The fold comes from the id alone; held_out marks the documents that taught nothing.
+    The fold comes from the id alone; held_out marks the documents that taught nothing. In a table
+    without labels every text with letters gets a null language.
     """
     vocabulary = learn(docs.where(~held_out(docs[id_col])), id_col, text_col, lang_col)
     found = identify_languages(docs, vocabulary, id_col, text_col)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def drop_undetermined(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+def keep_languages(
+    docs: DataFrame,
+    wanted: list[str] | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lang_col: str = "lang",
 ) -> DataFrame:
-    """``docs`` without the texts in which no language can be told, learned from its own labels."""
+    """``docs`` with the predicted language in ``lang_col``, learned from the labels there.
+
+    Texts in which no language can be told are dropped, and with ``wanted`` those in any other
+    language. A table without labels keeps its null languages and all texts with letters, unless
+    ``wanted`` rules them out.
+    """
     vocabulary = learn(docs, id_col, text_col, lang_col)
     state = docs.sparkSession.sparkContext.broadcast({"from": vocabulary})
 
-    def make_predicate():
+    def make_worker():
         identify = built_once(state, Identifier).identify
-        return lambda text: identify(text)[0] != UNDETERMINED
+        return lambda text: identify(text)[:1]
 
-    return where_text(docs, make_predicate, text_col)
+    found = free_name("lang_pred", docs.columns)
+    told = with_columns(docs, [(found, T.StringType())], make_worker, text_col)
+    right = F.col(found).isin(wanted) if wanted else F.coalesce(F.col(found) != UNDETERMINED, F.lit(True))
+    return told.where(right).select(*[F.col(found).alias(c) if c == lang_col else c for c in docs.columns])

@@ -69,7 +69,7 @@ def per_document(
     models live as long as the task. A null text reaches the worker as the empty text. With
     ``as_bytes`` the worker gets UTF-8 bytes. Only the two named columns are read.
     """
-    ids = docs.select(docs[id_col].alias("doc_id"), _text(docs[text_col], as_bytes))
+    ids = docs.select(docs[id_col].alias("doc_id"), _text(docs, text_col, as_bytes))
     return map_rows(ids, columns, _single(make_worker))
 
 
@@ -81,7 +81,7 @@ def rows_per_document(
     text_col: str = "text",
 ) -> DataFrame:
     """Like ``per_document`` for a worker that yields any number of tuples per text."""
-    ids = docs.select(docs[id_col].alias("doc_id"), _text(docs[text_col], False))
+    ids = docs.select(docs[id_col].alias("doc_id"), _text(docs, text_col))
     return map_rows(ids, columns, make_worker)
 
 
@@ -90,24 +90,20 @@ def with_columns(
 ) -> DataFrame:
     """``docs`` with the worker's columns added; they replace columns of the same names."""
     rest = [docs[c] for c in docs.columns if c not in {name for name, _ in columns}]
-    return map_rows(docs.select(*rest, _text(docs[text_col], False)), columns, _single(make_worker))
+    return map_rows(docs.select(*rest, _text(docs, text_col)), columns, _single(make_worker))
 
 
-def where_text(
-    docs: DataFrame, make_predicate: Callable[[], Callable], text_col: str = "text"
-) -> DataFrame:
-    """The rows whose text satisfies the predicate, found where they are, without a shuffle."""
-
-    def make_worker():
-        predicate = make_predicate()
-        return lambda text: [()] if predicate(text) else []
-
-    return map_rows(docs.select("*", _text(docs[text_col], False)), [], make_worker)
+def free_name(name: str, columns: Iterable[str]) -> str:
+    """``name``, with underscores added until no column has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
-def _text(text: Column, as_bytes: bool) -> Column:
-    text = not_null(text.cast("string"))
-    return (text.cast("binary") if as_bytes else text).alias("worker_text")
+def _text(docs: DataFrame, text_col: str, as_bytes: bool = False) -> Column:
+    text = not_null(docs[text_col].cast("string"))
+    return (text.cast("binary") if as_bytes else text).alias(free_name("text", ["doc_id", *docs.columns]))
 
 
 def _single(make_worker: Callable[[], Callable]) -> Callable[[], Callable]:

@@ -9,6 +9,7 @@ documents, it turns the best score into a significance, and labels turn that int
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from math import exp, log
 
 import numpy as np
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressionist.llm.texts import WordCache, about, built_once, held_out, per_document
+from impressionist.llm.texts import WordCache, about, built_once, held_out, per_document, with_columns
+from impressionist.sources.storage import cut_lineage
 
 WORD = re.compile(r"[^\W\d_]+")
 # Every word costs this much, so that neutral text ends a passage.
@@ -24,17 +26,15 @@ DRIFT = 0.1
 PASSAGES = T.ArrayType(T.StructType().add("start", "long").add("end", "long").add("score", "double"))
 
 
-def learn_words(
-    labelled: DataFrame, least_z: float = 4.0, most_words: int = 20_000
-) -> dict[str, float]:
-    """Log-odds of the words that mark one class, from rows of doc_id, text and toxic.
+def learn_words(labelled: DataFrame, least_z: float = 4.0) -> dict[str, float]:
+    """Log-odds of the words that mark one class, from rows of text and toxic.
 
-    A word counts once per document. The prior weighs as much as the toxic documents. Words whose log-odds lie within ``least_z`` standard errors
-    of zero are neutral and left out; at most ``most_words`` are returned, the clearest first.
+    A word counts once per document. The prior weighs as much as the toxic documents. Words whose
+    log-odds lie within ``least_z`` standard errors of zero are neutral and left out.
     """
     words = labelled.select(
         "toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
-    ).where("word <> '' AND length(word) <= 64")
+    ).where("word <> ''")
     counts = words.groupBy("word").agg(
         F.sum(F.col("toxic")).alias("t"), F.sum(1 - F.col("toxic")).alias("c")
     )
@@ -50,7 +50,7 @@ def learn_words(
         F.sqrt(1 / (F.col("t") + share) + 1 / (F.col("c") + share)).alias("error"),
     )
     z = F.abs(F.col("odds") / F.col("error"))
-    rows = scored.where(z >= least_z).orderBy(F.desc(z), "word").limit(most_words).collect()
+    rows = scored.where(z >= least_z).collect()
     return {r.word: r.odds for r in rows}
 
 
@@ -151,16 +151,21 @@ def calibrate(best: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> dict:
 def learn(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 30_000
 ) -> dict:
-    """Fit a model on about ``most`` labelled documents; ``labels`` holds doc_id and toxic."""
+    """Fit a model on about ``most`` labelled documents; ``labels`` holds doc_id and toxic.
+
+    Only the sample's labels are broadcast, and its texts are written once for the passes of the
+    fit. Without labels of both classes no document counts as toxic.
+    """
     marks = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.max(F.col("toxic").cast("int")).alias("toxic")
     )
     marks = about(marks, "doc_id", most)
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
-    rows = rows.where("text IS NOT NULL").join(marks, "doc_id")
+    rows = rows.where("text IS NOT NULL").join(F.broadcast(marks), "doc_id").select("toxic", "text")
+    rows = cut_lineage(rows)
     words = learn_words(rows)
-    scored = _scored(rows, {"words": words}, [("best", T.DoubleType()), ("n", T.LongType())], "best")
-    table = scored.join(marks, "doc_id").select("best", "n", "toxic").toPandas()
+    work = _method(rows, {"words": words}, "best")
+    table = with_columns(rows, [("best", T.DoubleType()), ("n", T.LongType())], work).toPandas()
     toxic = table["toxic"].to_numpy(float)
     if 0 < toxic.sum() < len(toxic):
         fit = calibrate(table["best"].to_numpy(float), table["n"].to_numpy(float), toxic)
@@ -169,11 +174,10 @@ def learn(
     return {"words": words, "fit": fit}
 
 
-def _scored(docs, model, columns, method, id_col="doc_id", text_col="text") -> DataFrame:
+def _method(docs: DataFrame, model: dict, name: str) -> Callable[[], Callable]:
+    """Makes the scorer's method of that name in a worker."""
     state = docs.sparkSession.sparkContext.broadcast({"from": model})
-    return per_document(
-        docs, columns, lambda: getattr(built_once(state, Scorer), method), id_col, text_col
-    )
+    return lambda: getattr(built_once(state, Scorer), name)
 
 
 def score_documents(
@@ -185,7 +189,7 @@ def score_documents(
     score. Null and empty texts have no passage and get the lowest score of their length.
     """
     columns = [("score", T.DoubleType()), ("predicted", T.IntegerType()), ("passages", PASSAGES)]
-    return _scored(docs, model, columns, "judge", id_col, text_col)
+    return per_document(docs, columns, _method(docs, model, "judge"), id_col, text_col)
 
 
 def score_with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:

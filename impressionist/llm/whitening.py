@@ -264,7 +264,7 @@ def fit(vectors: DataFrame, components: int = 32) -> Whitening | None:
     r = _triangular_factor(vectors.where(F.size("x") == len(sums)).select("x"), mean)
     diagonal, above, right = bidiagonal(r)
     values = squared_singular_values(diagonal, above)
-    kept = values[values > LEAST_VARIANCE * values[0]][:components] if values[0] > 0 else values[:0]
+    kept = values[values > LEAST_VARIANCE * values[0]][:components] if r.any() else values[:0]
     found = right @ directions(diagonal, above, kept) if len(kept) else mean.directions
     return Whitening(n, sums, kept / n, float(np.square(r).sum() / n), found)
 
