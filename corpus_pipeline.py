@@ -17,8 +17,8 @@ from impressionist.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
-    return language.drop_undetermined(docs)
+    """Fill in each document's language and drop those in which none can be told."""
+    return language.keep_languages(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
