@@ -215,6 +215,11 @@ def calibration_bands(
     )
 
 
+def known_outcomes(outcomes: DataFrame) -> DataFrame:
+    """request_id and label: true if any report says clicked, else false if any says not, else null."""
+    return outcomes.groupBy("request_id").agg(F.max("clicked").alias("label"))
+
+
 def live_outcomes(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Quality of scored requests (request_id, prediction, click_probability) on live traffic.
 

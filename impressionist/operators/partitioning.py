@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over at least as many partitions as the cluster runs tasks at once.
 
-    Line parsing spends most of its time in CPU per row, one task per partition; an input read as a couple of large (or compressed) files would otherwise use a
-    couple of cores. Inputs that already have enough partitions are left alone, so large
+    Line parsing and model fits spend most of their time in CPU per row, one task per partition;
+    an input read as a couple of large files would otherwise use a couple of cores. Inputs that already have enough partitions are left alone, so large
     inputs never pay for a shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
@@ -23,6 +23,8 @@ def spread(df: DataFrame) -> DataFrame:
 # the data alone.
 ROWS_PER_PARTITION = 50_000
 LEAST_PARTITIONS = 8
+# Every level of every tree costs a task for each partition, so large inputs get larger partitions.
+MOST_PARTITIONS = 10_000
 COPIES_TOGETHER = 100
 
 
@@ -33,7 +35,7 @@ def placed_by_content(df: DataFrame) -> DataFrame:
     Copies of one row are dealt out in groups of ``COPIES_TOGETHER``, so a row that makes up much
     of the input fills no single partition.
     """
-    partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    partitions = min(max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION)), MOST_PARTITIONS)
     counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     groups = F.sequence(F.lit(0), F.expr(f"int((_copies - 1) div {COPIES_TOGETHER})"))
     placed = (

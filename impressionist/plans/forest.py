@@ -9,6 +9,7 @@ the raw columns travel with the features through the model.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -52,9 +53,14 @@ def train_forest(
     seed: int = config.SEED,
     params: dict | None = None,
     balance: float | str | None = None,
+    extra_inputs: Sequence[str] = (),
+    weight_col: str | None = None,
 ) -> TrainedModel:
     """Fit the forest on the training side and score the hold-out.
 
+    ``extra_inputs`` are columns of ``impressions`` to learn from besides the encoded ones, and
+    ``weight_col`` holds the rows' weights in training.
+
     ``balance`` set to a class code or ``"minority"`` first under-samples the training side,
     keeping that class whole; the hold-out is never changed. Balancing works on the raw rows
     (the split and the class code do not depend on the encoding), which keeps its row hash
@@ -67,11 +73,13 @@ def train_forest(
         raw_train = sampling.undersample(labelled, "label_code", keep_class=balance, seed=seed).drop(
             "label_code"
         )
-    train = model_inputs(raw_train, codes, keep=["impid"])
-    test = model_inputs(raw_test, codes, keep=["impid"])
+    weights = [weight_col] if weight_col else []
+    train = model_inputs(raw_train, codes, keep=["impid", *extra_inputs, *weights])
+    test = model_inputs(raw_test, codes, keep=["impid", *extra_inputs])
     if balance is not None:
         train_clicks, train_no_clicks = sampling.class_counts(train, "label_code")
-    model = models.fit(models.forest_pipeline(params=params), train)
+    pipeline = models.forest_pipeline(params=params, weight_col=weight_col, extra_inputs=extra_inputs)
+    model = models.fit(pipeline, train)
     scored = models.score(model, test, keep=["label_code"]).persist()
     n_train = train.count()
     n_test = scored.count()
@@ -118,11 +126,14 @@ def training_report(spark: SparkSession, trained: TrainedModel, balanced: bool =
 
 
 def score_requests(
-    requests: DataFrame, codes: Codes, model: PipelineModel, keep_raw: bool = False
+    requests: DataFrame, codes: Codes, model: PipelineModel, keep_raw: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Score raw requests: click_probability, prediction, request_id if there is one, ``_raw`` if asked for."""
+    """Score raw requests: click_probability, prediction, request_id if there is one, ``_raw`` if asked for.
+
+    ``keep`` names further columns to carry, among them any inputs that the model has besides the encoded ones.
+    """
     raw_cols = [c for c in requests.columns if c.lower() != "label"]
-    key = [c for c in ("request_id",) if c in requests.columns]
+    key = [c for c in ("request_id",) if c in requests.columns] + list(keep)
     keep = key + ([F.struct(*raw_cols).alias("_raw")] if keep_raw else [])
     inputs = model_inputs(requests, codes, keep=keep)
     names = key + (["_raw"] if keep_raw else [])

@@ -12,14 +12,17 @@ from __future__ import annotations
 import threading
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impressionist import config
 from impressionist.functions import encoders as enc
-from impressionist.operators import dedupe, evaluation, features, profiles, sampling
+from impressionist.operators import (
+    bootstrap, dedupe, evaluation, features, history, itemsets, profiles, sampling, target_encoding,
+)
 from impressionist.operators.features import Codes
-from impressionist.plans import forest, logistic, models
+from impressionist.plans import backtest, calibration, drift_weights, forest, logistic, models, refresh
 from impressionist.sources import json_lines, storage, tables
 
 _lock = threading.RLock()
@@ -395,6 +398,101 @@ def cross_validated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return build()
 
 
+def _report(report: DataFrame, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Write a small report beside the models, replacing the last one, and read it back."""
+    path = path_for(spark, data_dir, "reports", name)
+    report.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+HISTORY_IDS = ("user", "publisher")
+HISTORY_INPUTS = [f"{c}_{what}" for c in HISTORY_IDS for what in ("impressions", "clicks")]
+
+
+def train_history_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest with earlier impressions and clicks of user and publisher, and score the requests."""
+    log, requests, rules = _log(spark, data_dir), _requests(spark, data_dir), codes(spark, data_dir)
+    known, asked = log, requests
+    for c in HISTORY_IDS:
+        before = history.counts_before(log, c, requests)
+        known, asked = history.with_counts(known, before, c), history.with_counts(asked, before, c)
+    trained = forest.train_forest(storage.cut_lineage(known), rules, extra_inputs=HISTORY_INPUTS)
+    models.save(trained.model, forest_model_path(spark, data_dir, "history_forest"))
+    _report(forest.training_report(spark, trained), spark, data_dir, "history_forest")
+    trained.test_scored.unpersist()
+    scored = forest.score_requests(asked, rules, trained.model, keep=HISTORY_INPUTS)
+    return scored.select("request_id", *HISTORY_INPUTS, "click_probability", models.report_label().alias("label"))
+
+
+def backtest_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest on past weeks and test it on the next one, week after week."""
+    return backtest.by_week(_log(spark, data_dir), codes(spark, data_dir))
+
+
+def out_of_fold_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publisher's and user's click rate for every impression, learned without its own outcome."""
+    rows = target_encoding.prepared(_log(spark, data_dir), ["publisher", "user"])
+    counts = {}
+    for c in ("publisher", "user"):
+        path = path_for(spark, data_dir, "encodings", f"{c}_click_rates")
+        target_encoding.id_counts(rows, c).write.mode("overwrite").parquet(path)
+        counts[c] = spark.read.parquet(path)
+    overall = rows.agg(F.avg(F.col("click").cast("double")).alias("click_rate"), F.count("*").alias("rows"))
+    _report(overall, spark, data_dir, "overall_click_rate")
+    return target_encoding.out_of_fold(rows, counts).drop("click")
+
+
+def frequent_interest_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of interest categories that at least 1% of impressions have, with their click rates."""
+    return itemsets.frequent_combinations(_log(spark, data_dir), "0.01")
+
+
+def calibrate_click_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rates of all bid requests, from the saved forest calibrated on its hold-out."""
+    model, rules = saved_forest(spark, data_dir), codes(spark, data_dir)
+    _, holdout = sampling.holdout_split(_log(spark, data_dir), config.FOREST_HOLDOUT, config.SEED)
+    path = forest_model_path(spark, data_dir, "click_calibration")
+    models.save(calibration.fit_calibration(model, holdout, rules), path)
+    scored = forest.score_requests(_requests(spark, data_dir), rules, model)
+    return calibration.click_rates(scored, IsotonicRegressionModel.load(path))
+
+
+def compare_click_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest and logistic regression on the same hold-out, with 95% intervals and their difference."""
+    rules = codes(spark, data_dir)
+    train, test = forest.split_inputs(_log(spark, data_dir), rules, config.FOREST_HOLDOUT, config.SEED)
+    regression = models.fit(models.logistic_pipeline(), train)
+    rows = models.score(saved_forest(spark, data_dir), test, keep=test.columns)
+    rows = rows.drop("prediction").withColumnRenamed("click_probability", "forest")
+    rows = models.score(regression, rows, keep=["impid", "label_code", "forest"])
+    rows = storage.cut_lineage(rows.select("impid", "label_code", "forest", F.col("click_probability").alias("logistic")))
+    clicks, others = sampling.class_counts(rows)
+    found = [(*r, clicks + others, clicks) for r in bootstrap.auc_intervals(rows, ("forest", "logistic"))]
+    kind = "measure string, click_auc double, low double, high double, test_rows bigint, test_clicks bigint"
+    return spark.createDataFrame(found, kind)
+
+
+def train_drift_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest on a log weighted to resemble the bid requests; code shares before and after."""
+    log, requests, rules = _log(spark, data_dir), _requests(spark, data_dir), codes(spark, data_dir)
+    weighted = storage.cut_lineage(drift_weights.with_weights(log, requests, rules))
+    trained = forest.train_forest(weighted, rules, weight_col="weight")
+    models.save(trained.model, forest_model_path(spark, data_dir, "drift_weighted_forest"))
+    _report(forest.training_report(spark, trained), spark, data_dir, "drift_weighted_forest")
+    trained.test_scored.unpersist()
+    return drift_weights.share_report(weighted, requests, rules)
+
+
+def refresh_click_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the forest with reported outcomes and keep it if it ranks recent clicks as well."""
+    outcomes = evaluation.known_outcomes(tables.read_table(spark, data_dir, "request_outcomes"))
+    labelled = _requests(spark, data_dir).join(outcomes.where("label IS NOT NULL"), "request_id")
+    current = saved_forest(spark, data_dir)
+    kept, report = refresh.refresh_forest(current, _log(spark, data_dir), storage.cut_lineage(labelled), codes(spark, data_dir))
+    models.save(kept, forest_model_path(spark, data_dir, "refreshed_forest"))
+    return report
+
+
 # ---------------------------------------------------------------- logistic regression
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from impressionist import config
 from impressionist.functions import encoders as enc
 from impressionist.operators import evaluation
-from impressionist.operators.partitioning import placed_by_content
+from impressionist.operators.partitioning import placed_by_content, spread
 from impressionist.operators.features import category_indexer
 from impressionist.sources import storage
 
@@ -37,9 +37,15 @@ FOREST_TRAINING = dict(cacheNodeIds=True)
 
 
 def forest_pipeline(
-    label_col: str = "label_code", params: dict | None = None, weight_col: str | None = None
+    label_col: str = "label_code",
+    params: dict | None = None,
+    weight_col: str | None = None,
+    extra_inputs: Sequence[str] = (),
 ) -> Pipeline:
-    """Imputer, 34-input assembler and random forest, with the original hyperparameters."""
+    """Imputer, 34-input assembler and random forest, with the original hyperparameters.
+
+    ``extra_inputs`` are further numeric columns, placed after the 34.
+    """
     rf_params = dict(config.FOREST_PARAMS, **FOREST_TRAINING, **(params or {}))
     rf = RandomForestClassifier(labelCol=label_col, featuresCol="features", **rf_params)
     if weight_col:
@@ -47,7 +53,7 @@ def forest_pipeline(
     return Pipeline(
         stages=[
             bid_floor_imputer(),
-            VectorAssembler(inputCols=list(config.FOREST_INPUTS), outputCol="features"),
+            VectorAssembler(inputCols=[*config.FOREST_INPUTS, *extra_inputs], outputCol="features"),
             rf,
         ]
     )
@@ -72,8 +78,13 @@ def logistic_pipeline(
 
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit with the encoded training rows spread over the cluster and persisted for the fit's passes."""
-    cached = placed_by_content(train).persist()
+    """Fit with the encoded training rows spread over the cluster and persisted for the fit's passes.
+
+    A forest draws samples from each partition, so its rows are placed by their content; other
+    models only add up over all rows.
+    """
+    sampled = isinstance(pipeline.getStages()[-1], RandomForestClassifier)
+    cached = (placed_by_content if sampled else spread)(train).persist()
     try:
         return pipeline.fit(cached)
     finally:

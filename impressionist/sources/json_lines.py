@@ -1,7 +1,8 @@
 """Parse delivered JSON lines into typed impression rows, and quarantine the unreadable ones.
 
 A line must be one complete JSON object. Keys match ignoring case (``bidFloor`` and ``bidfloor``
-are the same field), unknown keys are ignored, and each field is typed on its own: a value of the
+are the same field), of a repeated key the first value that isn't null counts, unknown keys are
+ignored, and each field is typed on its own: a value of the
 wrong type makes only that field NULL. Numbers written as JSON text are accepted for the bid
 floor and timestamp, ``NaN`` (bare or quoted) for the bid floor, and ``"true"``/``"false"`` in any
 case for the label. Text values are kept exactly. Lines are parsed as variants, which keep the
@@ -31,17 +32,38 @@ _NUMBER_TEXT = r"^\s*-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _INTEGER_TEXT = r"^\s*-?\d+\s*$"
 
 
+# A string with the colon after it, if it is a key; or what stands between strings.
+_JSON_PIECE = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*:)?|[^"]+|"'
+# Set apart from a key by a control character, which a raw JSON string can't hold.
+_KEY_NUMBER = "\u0001[0-9]{9}$"
+
+
+def _numbered_keys(text: Column) -> Column:
+    """The same JSON text with each key made unique by its place, for objects that repeat a key."""
+    number = lambda i: F.concat(F.lit("\\u0001"), F.lpad(i.cast("string"), 9, "0"), F.lit('":'))
+    return F.array_join(
+        F.transform(
+            F.regexp_extract_all(text, F.lit(_JSON_PIECE), F.lit(0)),
+            lambda piece, i: F.when(
+                piece.startswith('"') & piece.endswith(":"), F.concat(F.regexp_replace(piece, r'"\s*:$', ""), number(i))
+            ).otherwise(piece),
+        ),
+        "",
+    )
+
+
 def _entries(text: Column) -> Column:
     """Lower-cased key, JSON type and text of each field; NULL unless ``text`` is one JSON object."""
     # Inside brackets anything that follows the object is an error or a second element.
     parse = lambda t: F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    array = F.coalesce(parse(text), parse(F.regexp_replace(text, _BARE_NAN, '$1"NaN"')))
+    quoted = F.regexp_replace(text, _BARE_NAN, '$1"NaN"')
+    array = F.coalesce(parse(text), parse(quoted), parse(_numbered_keys(quoted)))
     item = F.try_variant_get(array, "$[0]", "map<string,variant>")
     alone = F.try_variant_get(array, "$[1]", "variant").isNull()
     return F.transform(
         F.map_entries(F.when(text.startswith("{") & alone, item)),
         lambda e: F.struct(
-            F.lower(e["key"]).alias("k"),
+            F.lower(F.regexp_replace(e["key"], _KEY_NUMBER, "")).alias("k"),
             F.schema_of_variant(e["value"]).alias("t"),
             F.try_variant_get(e["value"], "$", "string").alias("v"),
         ),

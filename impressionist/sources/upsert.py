@@ -9,7 +9,7 @@ replayed batch never duplicates a key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,3 +68,21 @@ def upsert_partitions(
         )
     finally:
         incoming.unpersist()
+
+
+def combine_partitions(
+    spark: SparkSession, target_path: str, incoming: DataFrame, partition_col: str, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add ``incoming`` to the table at ``target_path``, joining old and new rows with ``combine``.
+
+    ``combine`` gets the rows of the touched partitions together with the incoming ones. If
+    combining a row twice is the same as once, so is a replayed batch.
+    """
+    incoming = storage.cut_lineage(combine(incoming))
+    current = read_or_none(spark, target_path, incoming.schema)
+    if current is not None:
+        touched = incoming.select(partition_col).distinct()
+        kept = current.join(touched, partition_col, "left_semi")
+        incoming = storage.cut_lineage(combine(kept.unionByName(incoming)))
+    writer = incoming.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_col).parquet(target_path)

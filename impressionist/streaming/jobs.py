@@ -66,3 +66,11 @@ def upsert_request_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     second = dt.datetime.now(dt.timezone.utc)
     scores.merge_scores(spark, target, scored, scored_at=second)
     return scores.read_scores(spark, target)
+
+
+def stream_label_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bid requests and their outcomes into a table of newly labelled impressions."""
+    checkpoint, out = _paths(spark, data_dir, "label_requests")
+    sources = [tables.table_path(data_dir, name) for name in ("bid_requests", "request_outcomes")]
+    pipelines.label_requests(spark, *sources, out, checkpoint)
+    return pipelines.read_labelled(spark, out)

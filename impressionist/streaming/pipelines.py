@@ -203,3 +203,72 @@ def read_hourly(spark: SparkSession, output_path: str) -> DataFrame:
     return table.select(
         F.timestamp_seconds(F.col("hour_id") * 3600).alias("window_start"), "rows", "clicks"
     )
+
+
+OUTCOME_SCHEMA = T.StructType(
+    [T.StructField("request_id", T.LongType()), T.StructField("clicked", T.BooleanType())]
+)
+LABEL_BUCKETS = 64
+
+
+def _known_so_far(rows: DataFrame) -> DataFrame:
+    """One row a request: its columns if they have come, and true if any report says clicked."""
+    return rows.groupBy("request_id", "bucket").agg(
+        F.first("request", ignorenulls=True).alias("request"), F.max("clicked").alias("clicked")
+    )
+
+
+def label_requests(
+    spark: SparkSession,
+    requests: str,
+    outcomes: str,
+    output_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> None:
+    """Join arriving bid requests with their arriving outcomes, however far apart they come.
+
+    Both streams feed one table keyed by request, in hash buckets. It keeps what is known of each
+    request, so nothing has to wait in the stream's state and no row is ever too late. A later
+    report turns no click into a click, never back.
+    """
+    bucket = F.pmod(F.xxhash64("request_id"), F.lit(LABEL_BUCKETS)).cast("int").alias("bucket")
+    row = T.StructType([f for f in REQUEST_SCHEMA.fields if f.name != "request_id"])
+    asked = _reader(spark, REQUEST_SCHEMA, requests, max_files_per_trigger).select(
+        "request_id", bucket, F.struct(*row.fieldNames()).alias("request"), F.lit(None).cast("boolean").alias("clicked")
+    )
+    reported = _reader(spark, OUTCOME_SCHEMA, outcomes, max_files_per_trigger).where("request_id IS NOT NULL").select(
+        "request_id", bucket, F.lit(None).cast(row).alias("request"), "clicked"
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert.combine_partitions(batch.sparkSession, output_path, batch, "bucket", _known_so_far)
+
+    both = asked.unionByName(reported)
+    _run(both.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger or {"availableNow": True})
+
+
+def read_labelled(spark: SparkSession, output_path: str) -> DataFrame:
+    """The requests with a known outcome, as labelled impressions with their request_id."""
+    table = spark.read.parquet(output_path).where("request IS NOT NULL AND clicked IS NOT NULL")
+    columns = [F.col("clicked").alias(c) if c == "label" else F.col(f"request.{c}") for c in tables.RAW_SCHEMA.fieldNames()]
+    return table.select("request_id", *columns)
+
+
+class ScoresDiffer(RuntimeError):
+    """Raised when a stream labelled a request otherwise than one scoring of the whole table."""
+
+
+def check_scores(streamed: DataFrame, whole: DataFrame) -> None:
+    """Fail unless both tables (request_id, label) hold the same requests once, with equal labels."""
+    sides = streamed.select("request_id", F.struct("label").alias("s"), F.lit(None).alias("w")).unionByName(
+        whole.select("request_id", F.lit(None).alias("s"), F.struct("label").alias("w"))
+    )
+    found = sides.groupBy("request_id").agg(
+        F.count("s").alias("streamed"), F.count("w").alias("whole"), F.first("s", True).alias("s"), F.first("w", True).alias("w")
+    )
+    wrong = found.where("streamed <> 1 OR whole <> 1 OR NOT s.label <=> w.label")
+    first = wrong.first()
+    if first:
+        raise ScoresDiffer(f"{wrong.count()} requests differ between stream and table, such as {first.request_id}")

@@ -192,3 +192,19 @@ def test_inferred_read_merges_keys_differing_by_case(spark, scratch):
     got = {r["impid"]: r[floors[0]] for r in out.where(F.col("impid").isNotNull()).collect()}
     assert got == {"a": 0.5, "b": 0.25}
     assert out.where(F.col("_corrupt_record").isNotNull()).count() == 1
+
+
+@pytest.mark.parametrize("line, want", [
+    ('{"impid":"a","x":{"k":1,"k":2}}', ("a", None, None, None)),
+    ('{"impid":"a","impid":"b","bidfloor":null,"bidFloor":NaN,"bidfloor":2}', ("a", "NaN", None, None)),
+    (r'{"os":"5 \" : \\","city":": {z}, A","impid" : "a", "os":"x"}', ("a", None, '5 " : \\', ": {z}, A")),
+    ('{"impid":"a","impid":"b"', None),
+    ('{"impid":"a","impid":"b"} {}', None),
+    ('{"impid":7,"impid":""}', None),
+])
+def test_lines_that_repeat_a_key(spark, line, want):
+    row = json_lines.parse_lines(spark.createDataFrame([(line,)], "line string")).first()
+    assert (row._reason is None) == (want is not None)
+    if want:
+        floor = "NaN" if row.bidfloor is not None and math.isnan(row.bidfloor) else row.bidfloor
+        assert (row.impid, floor, row.os, row.city) == want

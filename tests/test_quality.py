@@ -21,7 +21,8 @@ def test_forest_quality(spark):
 
 
 def test_balanced_forest_quality(spark):
-    report = jobs.balanced_forest_training(spark, data_dir(SCALE)).first()
+    # At sf0.01 the hold-out has some 120 clicks, and the area varies by 0.03 either way.
+    report = jobs.balanced_forest_training(spark, data_dir("sf0.1")).first()
     assert report["train_clicks"] == report["train_no_clicks"]
     assert report["click_auc"] >= 0.65
 

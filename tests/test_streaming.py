@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -134,3 +135,31 @@ def test_score_stream_ignores_arrival_order(spark, scratch):
     got = {r["request_id"]: (r["label"], r["click_probability"]) for r in spark.read.parquet(out).collect()}
     batch = forest.score_requests(requests, codes, model).collect()
     assert got == {r["request_id"]: (r["prediction"] == 0.0, r["click_probability"]) for r in batch}
+
+
+def test_labels_from_two_streams(spark, scratch):
+    d = data_dir("sf0.001")
+    requests = spark.read.parquet(f"{d}/bid_requests.parquet")
+    outcomes = spark.read.parquet(f"{d}/request_outcomes.parquet")
+    asked = _land(requests, f"{scratch}/asked", ["request_id"], 3)
+    told = _land(outcomes, f"{scratch}/told", [F.desc("outcome_id")], 3)
+    landing, ckpt, out = [f"{scratch}/requests", f"{scratch}/outcomes"], f"{scratch}/ckpt", f"{scratch}/labelled"
+    # Outcomes run ahead, then requests do; the last run finds nothing new.
+    for a, b in [((0, 0), (0, 2)), ((0, 2), (2, 2)), ((2, 3), (2, 3)), ((3, 3), (3, 3))]:
+        _move_in(asked, landing[0], *a)
+        _move_in(told, landing[1], *b)
+        pipelines.label_requests(spark, *landing, out, ckpt, max_files_per_trigger=1)
+    labels = outcomes.where("clicked IS NOT NULL").groupBy("request_id").agg(F.max("clicked").alias("label"))
+    want = requests.join(labels, "request_id")
+    found = pipelines.read_labelled(spark, out)
+    assert found.count() == want.count()
+    assert rows_of((r.asDict() for r in found.collect()), found.columns) == rows_of((r.asDict() for r in want.collect()), found.columns)
+
+
+def test_scores_that_differ_are_reported(spark):
+    make = lambda rows: spark.createDataFrame(rows, "request_id long, label boolean")
+    whole = make([(1, True), (2, False)])
+    pipelines.check_scores(make([(2, False), (1, True)]), whole)
+    for wrong in ([(1, True)], [(1, True), (2, True)], [(1, True), (2, False), (2, False)], [(1, True), (2, False), (3, True)]):
+        with pytest.raises(pipelines.ScoresDiffer):
+            pipelines.check_scores(make(wrong), whole)
