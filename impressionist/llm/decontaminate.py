@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of five
 template words are joined by hash. What fills the slots must agree: along one copy of an item,
 the same original value always stands for the same value in the document. A capitalised word that
-starts a sentence may be a name or not, so its windows are hashed both ways.
+starts a sentence may be a name or not, so its windows are hashed both ways. All capitalised words
+of an item are, so that copies in lower case, capitals or title case are found as well.
 """
 
 from __future__ import annotations
@@ -41,82 +42,80 @@ ORDINARY = frozenset(
 EDGE = re.compile(r"^[^\w%$€£+-]+|[^\w%$€£]+$")
 
 
-PLAIN, CAPITAL, DIGITS, UNIT = range(4)
+# What a word is, in the low bits of its code; the rest is a hash of its lower case.
+KIND, DIGITS, UNIT, NOTHING, CAPITAL, ENDS = 3, 1, 2, 3, 4, 8
+FLAGS = np.uint64(15)
 
 
-def _word(raw: str) -> tuple[str, str, int, bool]:
-    """The bare word, its lower case, what kind it may be, and whether a sentence ends after it."""
-    word = EDGE.sub("", raw)
+def _bare(raw: str) -> str:
+    return EDGE.sub("", raw)
+
+
+def _code(raw: str) -> int:
+    """The word's hash, its kind, whether it may be a name, and whether a sentence ends after it."""
+    from xxhash import xxh3_64_intdigest
+
+    word = _bare(raw)
     lower = word.lower()
+    kind = (DIGITS if NUMBER.fullmatch(word) else UNIT if lower in UNITS else 0) if word else NOTHING
     capital = word[:1].isupper() and not (lower in ORDINARY and word[1:] == lower[1:])
-    kind = DIGITS if NUMBER.fullmatch(word) else UNIT if lower in UNITS else CAPITAL if capital else PLAIN
-    return word, lower, kind, raw[-1:] in ".!?:;\"'»”" or raw[-2:-1] in ".!?"
+    ends = raw[-1:] in ".!?:;\"'»”" or raw[-2:-1] in ".!?"
+    return xxh3_64_intdigest(lower) >> 4 << 4 | kind | capital * CAPITAL | ends * ENDS
 
 
-def template(text: str, words: WordCache) -> tuple[list[str], dict[int, str], dict[int, str]]:
-    """The template words of a text, the values in its slots and its possible names, by position.
-
-    A capitalised word inside a sentence is a name. One that starts a sentence is a possible name:
-    it stands in the template as a word.
-    """
-    out, slots, possible, start, number = [], {}, {}, True, False
-    for line in text.split("\n"):
-        start = True
-        for raw in line.split():
-            word, lower, kind, ends = words[raw]
-            if kind == PLAIN:
-                if word:
-                    out.append(lower)
-                    number = False
-            elif kind == DIGITS:
-                slots[len(out)] = word
-                out.append("<number>")
-                number = True
-            else:
-                if kind == UNIT and number:
-                    slots[len(out)] = lower
-                    out.append("<unit>")
-                elif word[:1].isupper() and not start:
-                    slots[len(out)] = word
-                    out.append("<name>")
-                else:
-                    if word[:1].isupper():
-                        possible[len(out)] = word
-                    out.append(lower)
-                number = False
-            start = ends
-    return out, slots, possible
-
-
-def make_windower(wanted: bytes | None = None):
+def make_windower(wanted: bytes | None = None, either_way: bool = False):
     """A function that gives (hash, position, slot values, possible names) for a text's windows.
 
-    A window with possible names is given once for every choice of them as names; the last value
-    has a bit for each place that was chosen.     Windows of nothing but placeholders say
-    nothing and are left out. With the sketch ``wanted`` only windows that it may hold are given.
+    A capitalised word inside a sentence is a name, unless its whole line is in capitals or title
+    case. One that starts a sentence is a possible name: its windows are given once for every
+    choice, and the last value has a bit for each place that was chosen. With ``either_way``
+    names inside a sentence are given as words too, for copies in another case. Windows of
+    nothing but placeholders say nothing and are left out. With the sketch ``wanted`` only
+    windows that it may hold are given.
     """
     from xxhash import xxh3_64_intdigest
 
-    words = WordCache(_word)
-    codes = WordCache(xxh3_64_intdigest)
+    codes = WordCache(_code)
+    number, unit, name = (np.uint64(xxh3_64_intdigest(f"<{x}>") >> 4 << 4) for x in ("number", "unit", "name"))
     factors = np.array([xxh3_64_intdigest(str(i)) | 1 for i in range(WINDOW)], np.uint64)
     table = None if wanted is None else np.frombuffer(wanted, np.uint8)
 
     def windows(text: str):
-        found, slots, possible = template(text, words)
-        n = len(found) - WINDOW + 1
+        raws, starts, plain = [], [], []
+        for line in text.split("\n"):
+            starts.append(len(raws))
+            raws += line.split()
+            if line.isupper() or line.istitle():
+                plain.append((starts[-1], len(raws)))
+        if len(raws) < WINDOW:
+            return
+        found = np.fromiter(map(codes.__getitem__, raws), np.uint64, len(raws))
+        flags = (found & FLAGS).astype(np.int8)
+        for first, end in plain:
+            flags[first:end] &= ~CAPITAL
+        first = np.append(True, flags[:-1] & ENDS != 0)
+        first[[s for s in starts if s < len(raws)]] = True
+        words = np.flatnonzero(flags & KIND != NOTHING)
+        n = len(words) - WINDOW + 1
         if n <= 0:
             return
-        code = np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))
-        change = np.zeros(len(found), np.uint64)
-        places = np.fromiter(possible, np.int64, len(possible))
-        change[places] = np.uint64(codes["<name>"]) - code[places]
-        for first in range(0, n, BLOCK):
-            at = np.arange(first, min(first + BLOCK, n))
+        code, flags, first = found[words] & ~FLAGS, flags[words], first[words]
+        digits = flags & KIND == DIGITS
+        units = (flags & KIND == UNIT) & np.append(False, digits[:-1])
+        capital = (flags & CAPITAL != 0) & ~digits & ~units
+        slots, optional = digits | units, capital
+        code[digits], code[units] = number, unit
+        if not either_way:
+            inside = capital & ~first
+            code[inside] = name
+            slots, optional = slots | inside, capital & first
+        change = np.where(optional, name - code, np.uint64(0))
+        for begin in range(0, n, BLOCK):
+            at = np.arange(begin, min(begin + BLOCK, n))
             hashes = sum(code[at[0] + i : at[-1] + 1 + i] * factors[i] for i in range(WINDOW))
             chosen = np.zeros(len(at), np.int64)
-            for i in range(WINDOW if possible else 0):
-                more = np.flatnonzero(change[at + i])
+            for i in range(WINDOW if optional.any() else 0):
+                more = np.flatnonzero(optional[at + i])
                 hashes = np.concatenate((hashes, hashes[more] + change[at[more] + i] * factors[i]))
                 chosen = np.concatenate((chosen, chosen[more] | 1 << i))
                 at = np.concatenate((at, at[more]))
@@ -126,9 +125,9 @@ def make_windower(wanted: bytes | None = None):
                 kept = (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 at, hashes, chosen = at[kept], hashes[kept], chosen[kept]
             for i, value, names in zip(at.tolist(), hashes.astype(np.int64).tolist(), chosen.tolist()):
-                filled = [possible[i + k] if names >> k & 1 else slots.get(i + k) for k in range(WINDOW)]
+                filled = [_bare(raws[words[i + k]]) if slots[i + k] or names >> k & 1 else None for k in range(WINDOW)]
                 if None in filled:
-                    yield value, i, filled, names
+                    yield value, i, filled, sum(1 << k for k in range(WINDOW) if names >> k & 1 and first[i + k])
 
     return windows
 
@@ -160,11 +159,11 @@ def contaminated(
     """Pairs of a document and a benchmark item that it holds, in the original or refilled.
 
     An item counts as held if at least ``least`` of its template windows stand in the document with
-    consistent slots, whichever way possible names are read. Returns doc_id, item_id and the share found; clean
-    documents, null texts and items under five words give no rows.
+    consistent slots, whichever way possible names are read. Returns doc_id, item_id and the share
+    found; clean documents, null texts and items under five words give no rows.
     """
     items = cut_lineage(
-        rows_per_document(benchmark, COLUMNS, make_windower, "item_id", "text").withColumnRenamed(
+        rows_per_document(benchmark, COLUMNS, lambda: make_windower(either_way=True), "item_id", "text").withColumnRenamed(
             "doc_id", "item_id"
         )
     )

@@ -39,7 +39,7 @@ def spelled_pieces(pieces: list[tuple[str, float, bool]]) -> list[str]:
 
 def speller(pieces: list[str]) -> Callable[[str], str]:
     """Writes a text with the characters of the pieces, and any other character as its bytes."""
-    letters = "".join(sorted({c for piece in pieces for c in piece if ord(c) < FIRST_BYTE}))
+    letters = "".join(p for p in pieces if len(p) == 1 and ord(p) < FIRST_BYTE)
     unknown = re.compile(f"[^{re.escape(letters)}]")
     spell = lambda m: "".join(chr(FIRST_BYTE + b) for b in m[0].encode("utf-8"))
     return lambda text: unknown.sub(spell, text)

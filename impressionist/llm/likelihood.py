@@ -25,8 +25,8 @@ from impressionist.llm.lattice import Lattice, fit, speller
 from impressionist.llm.texts import built_once, map_rows, not_null
 from impressionist.sources.storage import cut_lineage
 
-# A word is common if it makes up this share of all words, so there are at most 50,000.
-COMMON = 1 / 50_000
+# A word is common if it makes up this share of all words, so there are at most 300,000.
+COMMON = 1 / 300_000
 # Distinct words that a task gathers before it passes their counts on.
 WORDS_AT_ONCE = 200_000
 
@@ -101,7 +101,7 @@ def score_documents(
     nothing is learned, all tokens are unknown and pieces keep their first guess.
     """
     pieces = [p for p in pieces if p == p.encode().lower().decode()]
-    spelling = [p.replace(SPACE, "") for p in pieces]
+    spelling = [p for p in pieces if p != SPACE]
     rows = _rows(docs, learn, id_col, text_col)
     words = cut_lineage(_word_counts(rows))
     ends = rows.where("learn").count()

@@ -87,9 +87,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens under a unigram model of the 32k vocabulary."""
-    return tokens.count_tokens(
-        read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
-    )
+    docs = read_table(spark, data_dir, "documents")
+    return tokens.count_tokens(docs, tokens.estimate_scores(docs, tokenizer_file("piece_bpe_32k.model")))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

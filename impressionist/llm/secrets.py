@@ -32,7 +32,7 @@ WINDOW = 20
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}")
 MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
 PART = re.compile(r"[^/]+")
-# Least entropy of a window in bits per character, by the candidate's characters. Random windows
+# Least entropy of a window in bits per character, by the window's characters. Random windows
 # of 20 reach about 3.4 with 16 different characters and 4.1 with 64.
 LEAST_ENTROPY = {"hex": 3.0, "one case": 3.5, "mixed case": 3.7}
 # What looks random and isn't secret, as a part of a path or a whole stretch of high entropy: UUIDs,
@@ -45,32 +45,37 @@ ALLOWED = (
 )
 
 
-def _alphabet(text: str) -> str:
-    if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
-        return "hex"
-    return "one case" if text in (text.lower(), text.upper()) else "mixed case"
+def _classes(char: str) -> tuple[bool, bool, bool, bool]:
+    """Whether the character rules out lower-case hex, upper-case hex, no upper case, no lower case."""
+    return char not in "0123456789abcdef", char not in "0123456789ABCDEF", char.isupper(), char.islower()
 
 
 def high_entropy_spans(text: str, window: int = WINDOW) -> list[tuple[int, int]]:
     """Maximal stretches of ``text`` covered by windows whose entropy reaches its class's bound.
 
-    Moving the window by one character changes two counts, so the scan is linear.
+    The class follows from the characters in the window. Moving it by one character changes two
+    counts of characters and of classes, so the scan is linear.
     """
-    least = LEAST_ENTROPY[_alphabet(text)]
     # Entropy is log2(window) - sum(c * log2(c)) / window over the character counts c.
-    most = (log2(window) - least) * window
+    hexadecimal, one_case, mixed = ((log2(window) - least) * window + 1e-9 for least in LEAST_ENTROPY.values())
     weight = [0.0] + [c * log2(c) for c in range(1, window + 1)]
-    counts, total, spans = {}, 0.0, []
+    kinds = {c: _classes(c) for c in set(text)}
+    counts, total, spans = dict.fromkeys(kinds, 0), 0.0, []
+    small = large = upper = lower = 0
     for end, char in enumerate(text, 1):
-        n = counts.get(char, 0)
-        counts[char] = n + 1
-        total += weight[n + 1] - weight[n]
         if end > window:
             old = text[end - window - 1]
             n = counts[old]
             counts[old] = n - 1
             total += weight[n - 1] - weight[n]
-        if end >= window and total <= most + 1e-9:
+            a, b, c, d = kinds[old]
+            small, large, upper, lower = small - a, large - b, upper - c, lower - d
+        n = counts[char]
+        counts[char] = n + 1
+        total += weight[n + 1] - weight[n]
+        a, b, c, d = kinds[char]
+        small, large, upper, lower = small + a, large + b, upper + c, lower + d
+        if end >= window and total <= (hexadecimal if not (small and large) else mixed if upper and lower else one_case):
             if spans and spans[-1][1] >= end - window:
                 spans[-1] = (spans[-1][0], end)
             else:

@@ -1,43 +1,40 @@
 """Token counts under a unigram vocabulary, by dynamic programming on a trie.
 
-Distinct pre-tokens are put into a trie. The best segmentation of a prefix doesn't depend on
-what follows, so each trie node is scored once for all pre-tokens that share it.
+The pieces' probabilities are estimated from the distinct pre-tokens of the whole corpus. To count
+tokens, pre-tokens are put into a trie. The best segmentation of a prefix doesn't depend on what
+follows, so each trie node is scored once for all pre-tokens that share it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
-from collections.abc import Callable
-from math import log
+from collections import Counter, deque
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from impressionist.llm.bpe import SPACE, read_pieces
-from impressionist.llm.texts import LONGEST_CACHED_WORD, WordCache, built_once, per_document
+from impressionist.llm.lattice import fit, speller, spelled_pieces
+from impressionist.llm.texts import LONGEST_CACHED_WORD, WordCache, built_once, not_null, per_document
+from impressionist.sources.storage import cut_lineage
 
-# Log-probability of one byte of a character that the vocabulary lacks.
-BYTE_SCORE = -20.0
 # Distinct pre-tokens whose counts a worker remembers, about 150 bytes each.
 MOST_WORDS = 1_000_000
+# Distinct pre-tokens that a task gathers before it passes their counts on.
+WORDS_AT_ONCE = 200_000
 
 
-def unigram_scores(pieces: list[tuple[str, float, bool]]) -> dict[str, float]:
-    """Log-probabilities of pieces by Zipf's law over their rank in the vocabulary."""
-    ranked = sorted((-score, i, piece) for i, (piece, score, usable) in enumerate(pieces) if usable)
-    total = log(sum(1 / (rank + 1) for rank in range(len(ranked))))
-    return {piece: -log(rank + 1) - total for rank, (_, _, piece) in enumerate(ranked)}
-
-
-def make_splitter(scores: dict[str, float]) -> Callable[[str], list[str]]:
+def make_splitter(pieces: Iterable[str]) -> Callable[[str], list[str]]:
     """A function that cuts a text into pre-tokens, which together spell all of it.
 
     As in the vocabulary, spaces are written as ``SPACE`` and one is put before the text. Cuts are
     made where no piece reaches across: before spaces, and around line breaks and tabs unless
     pieces hold them.
     """
-    alone = "".join(c for c in "\n\t" if not any(c in piece for piece in scores))
+    alone = "".join(c for c in "\n\t" if not any(c in piece for piece in pieces))
     pattern = f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else "")
     find = re.compile(pattern).findall
     return lambda text: find(SPACE + text.replace(" ", SPACE)) if text else []
@@ -76,7 +73,7 @@ class PieceEndings:
 
 
 class TokenTrie:
-    """Counts tokens of pre-tokens; forward scores live at the trie's nodes.
+    """Counts tokens of spelled pre-tokens; forward scores live at the trie's nodes.
 
     A node holds the best score of its prefix, minus its number of tokens, the automaton's state
     and the nodes below.
@@ -94,10 +91,8 @@ class TokenTrie:
 
         ``path`` needs to reach back only as far as the longest piece.
         """
-        score, tokens, state, _ = path[-1]
-        size = len(char.encode("utf-8"))
-        top, fewest = score + size * BYTE_SCORE, tokens - size
-        state = self.endings.after(state, char)
+        top, fewest = float("-inf"), 0
+        state = self.endings.after(path[-1][2], char)
         for length, value in self.endings.pieces[state]:
             score, tokens, _, _ = path[-length]
             score += value
@@ -124,20 +119,52 @@ class TokenTrie:
         return -node[1]
 
 
+def pre_token_counts(docs: DataFrame, pieces: list[str], text_col: str = "text") -> DataFrame:
+    """The distinct spelled pre-tokens of all texts (word) and how often each occurs (n)."""
+
+    def run(batches):
+        def output():
+            spell = speller(pieces)
+            words = [pa.array([spell(w) for w in found], pa.string()), pa.array(found.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(words, ["word", "n"])
+
+        split, found = make_splitter(pieces), Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                found.update(split(text.as_py()))
+                if len(found) >= WORDS_AT_ONCE:
+                    yield output()
+                    found = Counter()
+        yield output()
+
+    parts = docs.select(not_null(docs[text_col])).mapInArrow(run, "word string, n bigint")
+    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def estimate_scores(docs: DataFrame, model_file: str, text_col: str = "text", rounds: int = 2) -> dict[str, float]:
+    """Log-probability of each piece of the vocabulary in the texts of ``docs``."""
+    with open(model_file, "rb") as file:
+        pieces = spelled_pieces(read_pieces(file.read()))
+    words = cut_lineage(pre_token_counts(docs, pieces, text_col))
+    return dict(zip(pieces, fit(words, pieces, rounds).tolist()))
+
+
 def count_tokens(
-    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, scores: dict[str, float], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """doc_id, n_tokens and n_words of every document; null and empty texts have none.
 
-    Tokens cover the whole text, white space included; words are the stretches between it.
+    ``scores`` come from ``estimate_scores``. Tokens cover the whole text, white space included, and a
+    character that the vocabulary lacks takes one for each byte; words are the stretches between
+    white space.
     """
-    with open(model_file, "rb") as file:
-        scores = unigram_scores(read_pieces(file.read()))
     state = docs.sparkSession.sparkContext.broadcast({"from": scores})
 
     def make_worker():
-        counts = built_once(state, TokenTrie).counts
-        split = make_splitter(state.value["from"])
+        trie, pieces = built_once(state, TokenTrie), list(state.value["from"])
+        spell, split = speller(pieces), make_splitter(pieces)
+        counts = trie.counts
+        counts.function = lambda word: trie.count(spell(word))
 
         def count(text: str):
             return sum([counts[word] for word in split(text)]), len(text.split())
