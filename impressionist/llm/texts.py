@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from impressionist.sources.storage import cut_lineage
+
 # Longer words are worked out each time: they rarely repeat and would fill a cache.
 LONGEST_CACHED_WORD = 64
 
@@ -154,9 +156,15 @@ def map_rows(rows: DataFrame, columns: Columns, make_worker) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+# So many ids take a few megabytes and go to every task, which spares a shuffle of all texts.
+FEW_IDS = 500_000
+
+
 def drop_documents(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the ids in ``dropped`` (column doc_id); a null id equals null."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
+    ids = cut_lineage(dropped.select(F.col("doc_id").alias("dropped_id")).distinct())
+    if ids.count() <= FEW_IDS:
+        ids = F.broadcast(ids)
     return docs.join(ids, docs[id_col].eqNullSafe(ids["dropped_id"]), "left_anti")
 
 

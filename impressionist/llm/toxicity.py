@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from impressionist.llm.texts import WordCache, about, built_once, held_out, per_document, with_columns
+from impressionist.llm.texts import WordCache, about, built_once, held_out, per_document
 from impressionist.sources.storage import cut_lineage
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -165,8 +165,9 @@ def learn(
     rows = cut_lineage(rows)
     words = learn_words(rows)
     work = _method(rows, {"words": words}, "best")
-    table = with_columns(rows, [("best", T.DoubleType()), ("n", T.LongType())], work).toPandas()
-    toxic = table["toxic"].to_numpy(float)
+    # Three numbers a document of the sample reach the driver; the label stands in for the id.
+    table = per_document(rows, [("best", T.DoubleType()), ("n", T.LongType())], work, id_col="toxic").toPandas()
+    toxic = table["doc_id"].to_numpy(float)
     if 0 < toxic.sum() < len(toxic):
         fit = calibrate(table["best"].to_numpy(float), table["n"].to_numpy(float), toxic)
     else:  # one class only: no passage can be told from chance
