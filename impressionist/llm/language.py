@@ -81,7 +81,7 @@ def learn(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    most_documents: int = 1000,
+    most_documents: int = 400,
 ) -> dict[str, list[str]]:
     """The labelled texts of each language as their distinct words.
 

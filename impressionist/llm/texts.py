@@ -91,8 +91,13 @@ def with_columns(
     docs: DataFrame, columns: Columns, make_worker: Callable[[], Callable], text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with the worker's columns added; they replace columns of the same names."""
-    rest = [docs[c] for c in docs.columns if c not in {name for name, _ in columns}]
-    return map_rows(docs.select(*rest, _text(docs, text_col)), columns, _single(make_worker))
+    names = [name for name, _ in columns]
+    rest = [c for c in docs.columns if c not in names]
+    if text_col not in rest or not isinstance(docs.schema[text_col].dataType, T.StringType):
+        return map_rows(docs.select(*rest, _text(docs, text_col)), columns, _single(make_worker))
+    # The text goes to the workers once, to be read and to be carried.
+    rows = docs.select(*[c for c in rest if c != text_col], text_col)
+    return map_rows(rows, columns, _single(make_worker), carry_text=True).select(*rest, *names)
 
 
 def free_name(name: str, columns: Iterable[str]) -> str:
@@ -120,12 +125,12 @@ def _single(make_worker: Callable[[], Callable]) -> Callable[[], Callable]:
 ROWS_AT_ONCE = 10_000
 
 
-def map_rows(rows: DataFrame, columns: Columns, make_worker) -> DataFrame:
+def map_rows(rows: DataFrame, columns: Columns, make_worker, carry_text: bool = False) -> DataFrame:
     """Carry all columns but the last, which holds the text, and add the worker's columns.
 
-    The worker yields one tuple for each output row.
+    The worker yields one tuple for each output row. ``carry_text`` carries the text as well; it may then be null.
     """
-    carried = rows.schema.fields[:-1]
+    carried = rows.schema.fields if carry_text else rows.schema.fields[:-1]
     schema = T.StructType(carried + [T.StructField(name, kind) for name, kind in columns])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,8 +149,9 @@ def map_rows(rows: DataFrame, columns: Columns, make_worker) -> DataFrame:
 
         for batch in batches:
             at, found = [], []
-            for i, value in enumerate(batch.column(len(carried))):
-                for row in work(value.as_py()):
+            for i, value in enumerate(batch.column(batch.num_columns - 1)):
+                text = value.as_py()
+                for row in work("" if text is None else text):
                     at.append(i)
                     found.append(row)
                 if len(found) >= ROWS_AT_ONCE:
