@@ -20,7 +20,7 @@ LONGEST_CACHED_WORD = 64
 class WordCache(dict):
     """Remembers a function of a word; emptied when it holds ``limit`` words."""
 
-    def __init__(self, function: Callable, limit: int = 400_000):
+    def __init__(self, function: Callable, limit: int = 150_000):
         super().__init__()
         self.function = function
         self.limit = limit
