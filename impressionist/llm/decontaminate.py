@@ -10,6 +10,7 @@ of an item are, so that copies in lower case, capitals or title case are found a
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -51,16 +52,25 @@ def _bare(raw: str) -> str:
     return EDGE.sub("", raw)
 
 
-def _code(raw: str) -> int:
-    """The word's hash, its kind, whether it may be a name, and whether a sentence ends after it."""
-    from xxhash import xxh3_64_intdigest
+def make_coder() -> Callable[[str], int]:
+    """Gives a word's hash, its kind, whether it may be a name, and whether a sentence ends after it.
+
+    A single character, such as a list mark, ends one too.
+    """
+    from xxhash import xxh3_64_intdigest as digest
+
+    def code(raw: str) -> int:
+        if raw.isalpha():
+            word, lower, number, ends = raw, raw.lower(), False, len(raw) == 1
+        else:
+            word = _bare(raw)
+            lower, number = word.lower(), NUMBER.fullmatch(word)
+            ends = len(raw) == 1 or raw[-1] in ".!?:;\"'»”" or raw[-2] in ".!?"
+        kind = (DIGITS if number else UNIT if lower in UNITS else 0) if word else NOTHING
+        capital = word[:1].isupper() and not (lower in ORDINARY and word[1:] == lower[1:])
+        return digest(lower) & ~15 | kind | capital * CAPITAL | ends * ENDS
 
-    word = _bare(raw)
-    lower = word.lower()
-    kind = (DIGITS if NUMBER.fullmatch(word) else UNIT if lower in UNITS else 0) if word else NOTHING
-    capital = word[:1].isupper() and not (lower in ORDINARY and word[1:] == lower[1:])
-    ends = raw[-1:] in ".!?:;\"'»”" or raw[-2:-1] in ".!?"
-    return xxh3_64_intdigest(lower) >> 4 << 4 | kind | capital * CAPITAL | ends * ENDS
+    return code
 
 
 def make_windower(wanted: bytes | None = None, either_way: bool = False):
@@ -75,8 +85,8 @@ def make_windower(wanted: bytes | None = None, either_way: bool = False):
     """
     from xxhash import xxh3_64_intdigest
 
-    codes = WordCache(_code)
-    number, unit, name = (np.uint64(xxh3_64_intdigest(f"<{x}>") >> 4 << 4) for x in ("number", "unit", "name"))
+    codes = WordCache(make_coder(), 300_000)
+    number, unit, name = (np.uint64(xxh3_64_intdigest(f"<{x}>") & ~15) for x in ("number", "unit", "name"))
     factors = np.array([xxh3_64_intdigest(str(i)) | 1 for i in range(WINDOW)], np.uint64)
     table = None if wanted is None else np.frombuffer(wanted, np.uint8)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -41,6 +42,7 @@ def built_once(state: Broadcast, build: Callable):
     """
     held = state.value
     if "built" not in held:
+        gc.collect()  # what earlier jobs built holds itself in cycles
         held["built"] = build(held["from"])
     return held["built"]
 
