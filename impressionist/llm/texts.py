@@ -123,8 +123,9 @@ def _single(make_worker: Callable[[], Callable]) -> Callable[[], Callable]:
     return make
 
 
-# Output rows gathered before a batch is passed on.
+# Output rows gathered, or texts read, before a batch is passed on. Rows may hold whole texts.
 ROWS_AT_ONCE = 10_000
+TEXTS_AT_ONCE = 1_000
 
 
 def map_rows(rows: DataFrame, columns: Columns, make_worker, carry_text: bool = False) -> DataFrame:
@@ -156,7 +157,7 @@ def map_rows(rows: DataFrame, columns: Columns, make_worker, carry_text: bool =
                 for row in work("" if text is None else text):
                     at.append(i)
                     found.append(row)
-                if len(found) >= ROWS_AT_ONCE:
+                if len(found) >= ROWS_AT_ONCE or (found and i % TEXTS_AT_ONCE == TEXTS_AT_ONCE - 1):
                     yield output(batch, at, found)
                     at, found = [], []
             yield output(batch, at, found)
