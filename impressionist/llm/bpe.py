@@ -137,7 +137,7 @@ class Codec:
         """Whether merging the characters of both pieces gives these two pieces again."""
         known = self.agrees.get((left, right))
         if known is None:
-            if len(self.agrees) > 1_000_000:
+            if len(self.agrees) > 200_000:
                 self.agrees.clear()
             known = self.agrees[left, right] = self._merge_again(left, right)
         return known

@@ -161,6 +161,7 @@ def map_rows(rows: DataFrame, columns: Columns, make_worker, carry_text: bool =
                     yield output(batch, at, found)
                     at, found = [], []
             yield output(batch, at, found)
+        pa.default_memory_pool().release_unused()  # the worker process stays for later tasks
 
     return rows.mapInArrow(run, schema)
 
