@@ -6,6 +6,10 @@ least hash; they form one span. A span that occurs twice as a whole needs no fur
 the other spans of a shared file a task sorts their suffixes and extends strings backwards on
 the Burrows-Wheeler transform, breadth first, which yields common prefix lengths in rising
 order; it stops at ``length``, and suffixes still not told apart begin with a repeated string.
+
+A passage that stands in very many texts gives its file too many different spans for one task.
+Such a file is divided: the same steps run over its spans with longer short strings, which fewer
+windows have in common. At ``length`` only equal windows still share a file.
 """
 
 from __future__ import annotations
@@ -18,14 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from impressionist.llm.hot_keys import hot_keys, join_spread
 from impressionist.llm.texts import map_rows, not_null
 from impressionist.sources.storage import cut_lineage
 
 GRAM = 32
 # Bytes of spans that a task sorts at once. A single file may be larger than that, up to
-# MOST_BYTES; the windows of still larger files are compared one by one, spread over all tasks.
+# MOST_BYTES; still larger files are divided.
 BLOCK_BYTES = 1 << 17
 MOST_BYTES = 6 << 20
+# Long texts are read in blocks of so many windows.
+WINDOWS_AT_ONCE = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -34,9 +41,10 @@ def _window_keys(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray,
     odd = np.arange(1, 257, dtype=np.uint64) * np.uint64(MULTIPLIER)
     value, size = (odd ^ (odd >> np.uint64(29)))[data], 1
     while size < gram:
+        step = min(size, gram - size)
         factor = np.uint64(pow(MULTIPLIER, size, 1 << 64))
-        value = value[:-size] * factor + value[size:]
-        size *= 2
+        value = value[:-step] * factor + value[step:]
+        size += step
     value ^= value >> np.uint64(32)
     value *= np.uint64(MULTIPLIER)
     value ^= value >> np.uint64(29)
@@ -55,17 +63,17 @@ def spans(text: bytes, length: int, gram: int = GRAM) -> Iterator[tuple[int, int
     """
     from xxhash import xxh3_64_intdigest
 
-    if len(text) < length:
-        return
-    grams, keys = _window_keys(np.frombuffer(text, np.uint8), length, gram)
-    edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-    starts = np.concatenate(([0], edges))
-    ends = np.concatenate((edges, [len(keys)])) + (length - 1)
-    files = keys[starts].astype(np.int64).tolist()
     view = memoryview(text)
-    for file, start, end in zip(files, starts.tolist(), ends.tolist()):
-        times = int(np.count_nonzero(grams[start : end - gram + 1] == keys[start]))
-        yield file, xxh3_64_intdigest(view[start:end]) - (1 << 63), start, end, times
+    for first in range(0, len(text) - length + 1, WINDOWS_AT_ONCE):
+        block = view[first : first + WINDOWS_AT_ONCE + length - 1]
+        grams, keys = _window_keys(np.frombuffer(block, np.uint8), length, gram)
+        edges = np.arange(1, len(keys)) if gram == length else np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        starts = np.concatenate(([0], edges))
+        ends = np.concatenate((edges, [len(keys)])) + (length - 1)
+        files = keys[starts].astype(np.int64).tolist()
+        for file, start, end in zip(files, starts.tolist(), ends.tolist()):
+            times = int(np.count_nonzero(grams[start : end - gram + 1] == keys[start]))
+            yield file, xxh3_64_intdigest(block[start:end]) - (1 << 63), first + start, first + end, times
 
 
 def _suffixes(text: np.ndarray, length: int) -> np.ndarray:
@@ -167,19 +175,6 @@ def _sorted_repeats(files: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(run, "file bigint, content bigint, start bigint, end bigint")
 
 
-def _hashed_repeats(files: DataFrame, length: int) -> DataFrame:
-    """Compare the spans of very large files window by window, by a 128-bit hash."""
-    windows = files.select(
-        "file", "content", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("start")
-    )
-    part = F.substring(F.col("bytes"), F.col("start") + 1, F.lit(length))
-    windows = windows.select("file", "content", "start", F.unhex(F.md5(part)).alias("hash"))
-    twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return windows.join(twice, "hash", "left_semi").select(
-        "file", "content", F.col("start").cast("bigint"), (F.col("start") + length).cast("bigint").alias("end")
-    )
-
-
 KEY = ["doc_id", "text_hash"]
 
 
@@ -190,38 +185,44 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def repeated_bytes(rows: DataFrame, length: int, most_bytes: int = MOST_BYTES) -> DataFrame:
+def repeated_bytes(rows: DataFrame, length: int, most_bytes: int = MOST_BYTES, gram: int = GRAM) -> DataFrame:
     """The repeated byte ranges of each text: doc_id, text_hash and an array of (start, end)."""
+    gram = min(gram, length)
     columns = [(c, T.LongType()) for c in ("file", "content", "start", "end", "times")]
-    found = map_rows(rows, columns, lambda: lambda text: spans(text, length))
-    shared = found.groupBy("file").agg(F.sum("times").alias("n")).where("n > 1").select("file")
-    found = cut_lineage(found.join(shared, "file", "left_semi"))
+    found = map_rows(rows, columns, lambda: lambda text: spans(text, length, gram))
+    shared = cut_lineage(found.groupBy("file").agg(F.sum("times").alias("n")).where("n > 1"))
+    found = cut_lineage(join_spread(found, shared.select("file"), ["file"], hot_keys(shared, ["file"]), "left_semi"))
     place = F.struct(*KEY, "start", "end")
     kinds = cut_lineage(
         found.groupBy("file", "content").agg(F.count("*").alias("n"), F.max("times").alias("times"), F.min(place).alias("place"))
     )
-    whole = kinds.where("n > 1").select(
-        "file", "content", F.lit(0).cast("bigint").alias("start"), (F.col("place.end") - F.col("place.start")).alias("end")
-    )
+    size = F.col("place.end") - F.col("place.start")
+    whole = kinds.where("n > 1").select("file", "content", F.lit(0).cast("bigint").alias("start"), size.alias("end"))
     # Files with a span that occurs once as a whole, and something to compare it with.
     open_files = kinds.groupBy("file").agg(
-        F.sum("times").alias("times"), F.min("n").alias("least"), F.sum(F.col("place.end") - F.col("place.start")).alias("size")
-    ).where("times > 1 AND least = 1").select("file", (F.col("size") > most_bytes).alias("large"))
-    wanted = kinds.join(open_files, "file").select("file", "content", "large", "place.*")
+        F.sum("times").alias("times"), F.min("n").alias("least"), F.sum(size).alias("size")
+    ).where("times > 1 AND least = 1")
+    large = (F.col("size") > most_bytes) & F.lit(gram < length)
+    wanted = kinds.join(open_files.select("file", large.alias("large")), "file").select("file", "content", "large", "place.*")
     wanted = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("file", "content", "large", "start", "end")).alias("s"))
     cut = _same_text(rows, wanted, "inner").select("text", F.explode("s").alias("s")).select(
         "s.file", "s.content", "s.large", F.expr("substring(text, int(s.start) + 1, int(s.end - s.start))").alias("bytes")
     )
     cut = cut_lineage(cut)
     partly = _sorted_repeats(cut.where("NOT large"), length)
-    if not open_files.where("large").isEmpty():
-        partly = partly.unionByName(_hashed_repeats(cut.where("large"), length))
+    if gram < length and not cut.where("large").isEmpty():
+        parts = cut.where("large").select(F.col("file").alias("doc_id"), F.col("content").alias("text_hash"), F.col("bytes").alias("text"))
+        longer = gram + -(-(length - gram) * 3 // 4)
+        divided = repeated_bytes(parts, length, most_bytes, longer).select(*KEY, F.inline("ranges"))
+        partly = partly.unionByName(divided.withColumnsRenamed({"doc_id": "file", "text_hash": "content"}))
     repeats = whole.unionByName(partly.join(whole, ["file", "content"], "left_anti"))
     repeats = repeats.withColumnsRenamed({"start": "from", "end": "to"})
     start = F.col("start")
+    # A span that stands in very many texts is repeated as a whole, so it has one row in ``repeats``.
     return (
-        found.join(repeats, ["file", "content"])
-        .groupBy(*KEY).agg(F.collect_set(F.struct(start + F.col("from"), start + F.col("to"))).alias("ranges"))
+        join_spread(found, repeats, ["file", "content"], hot_keys(kinds, ["file", "content"]), "inner")
+        .groupBy(*KEY)
+        .agg(F.collect_set(F.struct((start + F.col("from")).alias("start"), (start + F.col("to")).alias("end"))).alias("ranges"))
     )
 
 
