@@ -621,12 +621,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_raw_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw JSON lines into the impression table and quarantine; returns good rows."""
-    good, _bad = json_lines.ingest(
-        _lines(spark, data_dir),
-        path_for(spark, data_dir, "tables", "ingested_impressions"),
-        path_for(spark, data_dir, "tables", "ingest_quarantine"),
-    )
-    return good
+    return json_lines.ingest(_lines(spark, data_dir), path_for(spark, data_dir, "tables", "ingested_lines"))[0]
 
 
 def read_log_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,19 +124,26 @@ def bad_lines(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 LINE_KEYS = ("line_id", "file_name", "received_at")
 
 
-def ingest(raw_lines: DataFrame, impressions_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse landed lines once and write good rows and quarantined lines, replacing earlier output.
+def ingest(raw_lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse landed lines and write them to the table at ``path``, replacing earlier output.
 
-    Returns DataFrames reading the two written tables.
+    The table has one folder for good rows and one for quarantined lines (``status``), so each line
+    is parsed and written once and nothing is held in between. Returns (good rows, bad lines), each
+    reading only its own folder and columns.
     """
-    parsed = parse_lines(spread(raw_lines), "line", keep=LINE_KEYS).persist()
-    try:
-        good_rows(parsed, LINE_KEYS).write.mode("overwrite").parquet(impressions_path)
-        bad_lines(parsed, LINE_KEYS).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-    spark = raw_lines.sparkSession
-    return spark.read.parquet(impressions_path), spark.read.parquet(quarantine_path)
+    parsed, good = parse_lines(spread(raw_lines), "line", keep=LINE_KEYS), F.col("_reason").isNull()
+    table = parsed.select(
+        *LINE_KEYS,
+        *[F.when(good, F.col(c)).alias(c) for c in RAW_SCHEMA.fieldNames()],
+        F.col("_reason").alias("reason"),
+        F.when(~good, F.col("_line")).alias("line"),
+        F.when(good, "good").otherwise("bad").alias("status"),
+    )
+    table.write.mode("overwrite").partitionBy("status").parquet(path)
+    # With the schema given, a table without good or without bad lines reads as well.
+    written = raw_lines.sparkSession.read.schema(table.schema).parquet(path)
+    rows = written.where("status = 'good'").select(*LINE_KEYS, *RAW_SCHEMA.fieldNames())
+    return rows, written.where("status = 'bad'").select(*LINE_KEYS, "reason", "line")
 
 
 def read_json_log(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -118,18 +118,33 @@ def test_parser_rules_on_made_up_lines(spark):
         "blank", "not_a_json_object"]
 
 
-def test_ingest_writes_both_tables_and_replaces_on_rerun(spark):
+def test_ingest_writes_good_and_bad_lines_and_replaces_on_rerun(spark):
     d = data_dir("odd")
     lines = spark.read.parquet(f"{d}/raw_log_lines.parquet")
     first = jobs.ingest_raw_log_lines(spark, d).count()
     again = jobs.ingest_raw_log_lines(spark, d)
-    quarantine = spark.read.parquet(jobs.path_for(spark, d, "tables", "ingest_quarantine"))
+    quarantine = spark.read.parquet(jobs.path_for(spark, d, "tables", "ingested_lines") + "/status=bad")
     assert first == again.count()
     assert again.count() + quarantine.count() == lines.count()
     assert again.select("line_id").distinct().count() == again.count()
     assert set(quarantine.columns) >= {"line_id", "file_name", "reason"}
 
 
+@pytest.mark.parametrize("kept", ["true", "line LIKE '{\"impid\"%'", "line = ''", "false"])
+def test_ingested_rows_and_bad_lines_equal_the_parsed_ones(spark, scratch, kept):
+    lines = [(1, '{"impid":"a","bidFloor":0.5}'), (2, '{"impid":"b"}'), (3, ""), (4, '{"bidfloor":1}'), (5, None)]
+    raw = spark.createDataFrame(lines, "line_id long, line string").where(kept)
+    raw = raw.selectExpr("line_id", "'f' AS file_name", "timestamp '2024-01-01' AS received_at", "line")
+    parsed = json_lines.parse_lines(raw, "line", keep=json_lines.LINE_KEYS)
+    good, bad = json_lines.ingest(raw, f"{scratch}/lines")
+    for got, want in (
+        (good, json_lines.good_rows(parsed, json_lines.LINE_KEYS)),
+        (bad, json_lines.bad_lines(parsed, json_lines.LINE_KEYS)),
+    ):
+        assert got.columns == want.columns
+        assert got.orderBy("line_id").collect() == want.orderBy("line_id").collect()
+
+
 def test_landing_file_health_matches_plain_python(spark):
     d = data_dir("odd")
     rows = spark.read.parquet(f"{d}/raw_log_lines.parquet").collect()
