@@ -3,6 +3,8 @@
 import random
 
 
+from pyspark.sql import functions as F
+
 from impressionist.operators import evaluation, features
 
 
@@ -55,6 +57,18 @@ def test_click_auc_matches_pairwise_count(spark):
     assert evaluation.click_auc(one_class) is None
 
 
+def test_click_auc_scores_each_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(k):
+        scored.add(1)
+        return k / 100
+
+    rows = spark.range(100).select((F.col("id") % 2).cast("double").alias("label_code"), F.udf(score, "double")("id").alias("p"))
+    assert evaluation.click_auc(rows, "label_code", "p") is not None
+    assert scored.value == 100
+
+
 def test_deciles_cover_all_rows_in_order(spark):
     rng = random.Random(5)
     rows = [((0.0 if rng.random() < 0.1 else 1.0), round(rng.random(), 1)) for _ in range(1003)]

@@ -127,3 +127,9 @@ def test_accuracy_matches_mllib_evaluator(spark):
         labelCol="label_code", predictionCol="prediction", metricName="accuracy"
     ).evaluate(scored)
     assert abs(ours - mllib) < 1e-12
+
+
+def test_models_are_fitted_one_at_a_time_when_one_fills_the_cluster(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert forest.fits_at_once(spark.range(100).repartition(cores), 4) == 4
+    assert forest.fits_at_once(spark.range(100).repartition(4 * cores), 4) == 1
