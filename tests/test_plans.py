@@ -50,6 +50,13 @@ def test_training_features_prune_unused_columns_and_stay_in_codegen(spark):
     assert "*(1) Project" in plan
 
 
+def test_columns_that_differ_only_in_case_can_be_written(spark, scratch):
+    df = jobs.impute_bid_floor(spark, data_dir("sf0.001"))
+    df.write.parquet(f"{scratch}/floors")
+    assert df.sparkSession.read.parquet(f"{scratch}/floors").columns == ["request_id", "bidfloor", "bidFloor"]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_aggregates_are_partial_before_the_shuffle(spark):
     plan = _plan(jobs.click_rate_by_publisher(spark, data_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2
