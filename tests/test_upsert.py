@@ -3,7 +3,10 @@
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from impressionist.sources import upsert
+from impressionist.streaming import jobs as stream_jobs
 
 
 def _table(spark, rows):
@@ -43,3 +46,18 @@ def test_one_row_per_key_within_a_batch(spark, scratch):
     for _ in range(2):
         upsert.upsert_partitions(spark, path, _table(spark, [(1, "a", 0), (1, "b", 0), (2, "c", 0)]), ["k"], "part")
         assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [(1, "b"), (2, "c")]
+
+
+def test_scores_merged_twice_are_computed_once(spark, scratch, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(k):
+        scored.add(1)
+        return k / 50
+
+    rows = spark.range(50).select(
+        F.col("id").alias("request_id"), F.lit(False).alias("label"), F.udf(score, "double")("id").alias("click_probability")
+    )
+    monkeypatch.setattr(stream_jobs.jobs, "thresholded_scores_default", lambda *_: rows)
+    assert stream_jobs.upsert_request_scores(spark, scratch).count() == 50
+    assert scored.value == 50
