@@ -132,6 +132,13 @@ def test_first_n_by_hash_matches_a_full_sort(spark):
     assert got == expected
 
 
+def test_row_numbering_reads_no_more_in_one_task_as_rows_increase(spark):
+    numbered, n = ranking.global_row_number(spark.range(4_000_000), [F.col("id")], "pos")
+    assert n == 4_000_000 and numbered.where("pos <> id + 1").isEmpty()
+    sizes = numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert sizes < 400_000
+
+
 def test_row_numbering_spreads_identical_rows(spark):
     df = spark.createDataFrame([(1, "same")] * 4000 + [(i, "x") for i in range(100)], "a int, b string")
     numbered, n = ranking.global_row_number(df, [F.col("a"), F.col("b")], "pos", num_partitions=8)
