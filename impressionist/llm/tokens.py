@@ -25,6 +25,7 @@ from impressionist.sources.storage import cut_lineage
 MOST_WORDS = 1_000_000
 # Distinct pre-tokens that a task gathers before it passes their counts on.
 WORDS_AT_ONCE = 200_000
+LOWEST = float("-inf")
 
 
 def make_splitter(pieces: Iterable[str]) -> Callable[[str], list[str]]:
@@ -75,46 +76,48 @@ class PieceEndings:
 class TokenTrie:
     """Counts tokens of spelled pre-tokens; forward scores live at the trie's nodes.
 
-    A node holds the best score of its prefix, minus its number of tokens, the automaton's state
-    and the nodes below.
+    A node holds the best score of its prefix, minus its number of tokens and the automaton's state.
+    All nodes are in one table by their prefix, since millions of linked ones would keep Python's
+    garbage collector busy.
     """
 
+    ROOT = (0.0, 0, 0)
+
     def __init__(self, scores: dict[str, float], most_nodes: int = 400_000):
         self.endings = PieceEndings(scores)
         self.reach = max(map(len, scores), default=1)
         self.most_nodes = most_nodes
-        self.root, self.nodes = (0.0, 0, 0, {}), 0
+        self.nodes: dict[str, tuple[float, int, int]] = {}
         self.counts = WordCache(self.count, MOST_WORDS)
 
-    def _extend(self, path: deque[tuple], char: str) -> tuple:
-        """The node for the prefix that ``path`` spells with one more character.
-
-        ``path`` needs to reach back only as far as the longest piece.
-        """
-        top, fewest = float("-inf"), 0
-        state = self.endings.after(path[-1][2], char)
-        for length, value in self.endings.pieces[state]:
-            score, tokens, _, _ = path[-length]
-            score += value
-            if score > top or (score == top and tokens - 1 > fewest):
-                top, fewest = score, tokens - 1
-        return top, fewest, state, {}
-
     def count(self, word: str) -> int:
         """The number of tokens in the most probable segmentation, the shortest one at ties."""
-        if self.nodes > self.most_nodes:
-            self.root, self.nodes = (0.0, 0, 0, {}), 0
+        if len(self.nodes) > self.most_nodes:
+            self.nodes.clear()
+        nodes, following, fail, pieces = self.nodes, self.endings.next, self.endings.fail, self.endings.pieces
         keep = len(word) <= LONGEST_CACHED_WORD
-        node = self.root
-        path = deque([node], self.reach)
-        for char in word:
-            below = node[3]
-            node = below.get(char) if keep else None
-            if node is None:
-                node = self._extend(path, char)
+        node = self.ROOT
+        # The path needs to reach back only as far as the longest piece.
+        path = [node] if keep else deque([node], self.reach)
+        for end, char in enumerate(word, 1):
+            prefix = word[:end] if keep else None
+            known = nodes.get(prefix)
+            if known is None:
+                state = node[2]
+                after = following[state].get(char)
+                while after is None and state:
+                    state = fail[state]
+                    after = following[state].get(char)
+                state, top, fewest = after or 0, LOWEST, 0
+                for length, score in pieces[state]:
+                    before = path[-length]
+                    score += before[0]
+                    if score > top or (score == top and before[1] - 1 > fewest):
+                        top, fewest = score, before[1] - 1
+                known = (top, fewest, state)
                 if keep:
-                    below[char] = node
-                    self.nodes += 1
+                    nodes[prefix] = known
+            node = known
             path.append(node)
         return -node[1]
 
